@@ -19,7 +19,7 @@ _EDGE_CONTROL = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An ISO-8601 instant: date, 'T', time with optional fraction, then 'Z' or an offset.
-ISO_INSTANT_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+ISO_INSTANT_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
                     r"(Z|[+-][0-9]{2}:[0-9]{2})$")
 
 

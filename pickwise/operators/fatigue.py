@@ -70,18 +70,23 @@ def state_by_user(fatigue: DataFrame) -> DataFrame:
                            f"map_from_entries(array_compact(array({entries}))) AS fatigue")
 
 
-def penalty_sql(state: str, cap: int, now: str) -> str:
+def penalty_sql(state: str, cap: int | str, now: str) -> str:
     """Fatigue penalty of one (user, product) from its state struct (or null).
 
-    ``state`` and ``now`` are SQL expressions.  No state -> 0.  Otherwise the
+    ``state``, ``now`` and (optionally) ``cap`` are SQL expressions.  No state -> 0.  Otherwise the
     first match of: converted -> 999; count 0 -> 0; 1 -> 10; 2 -> 25; count
     >= cap -> 70; else 25 + (count - 2) / max(cap - 2, 1) * 45.  A
     non-converted pair shown strictly after now - 24 hours (future times
     included) pays 20 more.
     """
-    cap = max(int(cap), 1)
+    if isinstance(cap, str):
+        cap = f"greatest({cap}, 1)"
+        denominator = f"CAST(greatest({cap} - 2, 1) AS DOUBLE)"
+    else:
+        cap = max(int(cap), 1)
+        denominator = f"{float(max(cap - 2, 1))!r}D"
     count = f"{state}.shown_count"
-    ratio = f"CAST({count} - 2 AS DOUBLE) / {float(max(cap - 2, 1))!r}D"
+    ratio = f"CAST({count} - 2 AS DOUBLE) / {denominator}"
     base = (f"CASE WHEN {count} = 0 THEN 0.0D WHEN {count} = 1 THEN 10.0D "
             f"WHEN {count} = 2 THEN 25.0D WHEN {count} >= {cap} THEN 70.0D "
             f"ELSE 25.0D + {ratio} * 45.0D END")

@@ -332,8 +332,7 @@ def daily_top1_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     feats = read_table(spark, folder, "user_features")
     daily = with_health(clean_typed(latest_snapshot(feats, per_day=True), ("date_processed",)))
-    as_of = F.date_add(F.col("date_processed"), 1)
-    params = ScoringParams(as_of=as_of)
+    params = ScoringParams(as_of="date_add(date_processed, 1)")
     rules = read_rules(spark, folder)
     s = rank_candidates(score_candidates(daily, rules, params, carry=("date_processed",)))
     top = F.try_element_at(F.col("ranked"), F.lit(1))
