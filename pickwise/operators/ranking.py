@@ -88,3 +88,16 @@ NESTED_FIELDS = ("product", "propensity_score", "pre_surface_score", "health_tie
 def nest(ranked: Column) -> Column:
     """Stored candidate form: (product, propensity_score, pre_surface_score, health_tier, reason_tokens)."""
     return F.transform(ranked, lambda c: F.struct(*[c[f].alias(f) for f in NESTED_FIELDS]))
+
+
+def ranked_rows(df: DataFrame, pos_name: str = "rank", fields=NESTED_FIELDS,
+                col: str = "ranked", keys=("user_id",)) -> DataFrame:
+    """One row per ranked candidate: the keys, its 1-based position and the named fields.
+
+    The rows are assembled by ``transform`` before ``inline``: a generator
+    over a bare column, or field extraction above it, would let the
+    optimizer copy the whole ranking projection into inferred filters.
+    """
+    rows = F.transform(col, lambda c, i: F.struct(
+        (i + 1).cast("int").alias(pos_name), *[c[f].alias(f) for f in fields]))
+    return df.select(*keys, F.inline(F.when(rows.isNotNull(), rows)))

@@ -19,7 +19,7 @@ from pickwise.functions.collections import elements
 from pickwise.functions.parsing import iso_date, trim_control
 from pickwise.functions.signals import eligibility_predicates, signal_value
 from pickwise.operators.fatigue import state_by_user
-from pickwise.operators.ranking import nest, rank_candidates
+from pickwise.operators.ranking import nest, rank_candidates, ranked_rows
 from pickwise.operators.scoring import (
     ScoringParams, score_candidates, signal_map, with_signal_inputs,
 )
@@ -66,9 +66,7 @@ def _flat_ranked(r: DataFrame, pos_name: str, fields: list[str]) -> DataFrame:
     struct-field extraction sits above the generator (the optimizer would
     push each extraction back into the ranking projection and copy it).
     """
-    rows = F.transform("ranked", lambda c, i: F.struct(
-        (i + 1).cast("int").alias(pos_name), *[c[f].alias(f) for f in fields]))
-    return r.select("user_id", F.inline(elements(rows)))
+    return ranked_rows(r, pos_name, fields)
 
 
 # ---------------------------------------------------------------------------
