@@ -425,3 +425,37 @@ def top1_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("user_id", "old_product", "new_product",
                     (~F.col("old_product").eqNullSafe(F.col("new_product"))).alias("changed"))
 
+
+
+def serve_requests_with_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's requests served in time order, each answer fatiguing the next."""
+    from pickwise.operators.feedback import serve_with_feedback
+
+    responses, _ = serve_with_feedback(
+        _requests(spark, folder), serving_store_load(spark, folder),
+        read_table(spark, folder, "fatigue_state"), read_rules(spark, folder))
+    return responses
+
+
+def run_serve_with_feedback(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """The feedback job: write the responses, then the final fatigue state.
+
+    Responses go to ``<out_root>/responses``; the final state (starting
+    state plus every success) to ``<out_root>/fatigue_state``, both new
+    folders.  The state is derived from the written responses, so the fold
+    runs once.
+    """
+    from pickwise.operators.feedback import serve_with_feedback
+
+    responses, served = serve_with_feedback(
+        _requests(spark, folder), serving_store_load(spark, folder),
+        read_table(spark, folder, "fatigue_state"), read_rules(spark, folder))
+    resp_path = f"{out_root}/responses"
+    served_path = f"{out_root}/served"
+    served.write.mode("errorifexists").parquet(served_path)
+    responses.write.mode("errorifexists").parquet(resp_path)
+    start = compact_state(read_table(spark, folder, "fatigue_state"))
+    state_path = f"{out_root}/fatigue_state"
+    fold_impressions(start, spark.read.parquet(served_path)) \
+        .write.mode("errorifexists").parquet(state_path)
+    return {"responses": resp_path, "fatigue_state": state_path}

@@ -21,7 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+_RULES: dict[tuple[str, str], RuleSet] = {}
+
+
 def read_rules(spark: SparkSession, folder: str) -> RuleSet:
-    """The rule set of a data folder (its two small rule tables)."""
-    return load_rules(read_table(spark, folder, "scorecard_signals"),
-                      read_table(spark, folder, "product_policies"))
+    """The rule set of a data folder (its two small rule tables).
+
+    Read once per application and folder: every query of a run then plans
+    against the same rules without re-reading them.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    if key not in _RULES:
+        _RULES[key] = load_rules(read_table(spark, folder, "scorecard_signals"),
+                                 read_table(spark, folder, "product_policies"))
+    return _RULES[key]
