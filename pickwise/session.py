@@ -39,13 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their lineage cuts, snapshots and streaming checkpoints below
-    it.  When the setting is missing (a laptop or a test), a fresh private
-    folder is created under the system temporary folder and recorded in the
-    session, so every later call in the same session agrees.
+    it.  When the setting is missing in local mode (a laptop or a test), a
+    fresh private folder is created under the system temporary folder and
+    recorded in the session, so every later call in the same session agrees.
+    On a cluster the setting is required: a machine-local folder would not
+    survive the loss of the executor or driver that wrote it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
+                               "for checkpoints and job output")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="pickwise-ckpt-")

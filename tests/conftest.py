@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 
@@ -9,7 +10,9 @@ from pickwise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 8, app_name="pickwise-tests")
+    ckpt = tempfile.mkdtemp(prefix="pickwise-tests-")
+    s = build_session("local[4]", 8, app_name="pickwise-tests",
+                      extra={"spark.checkpoint.dir": ckpt})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
