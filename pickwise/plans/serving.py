@@ -292,21 +292,26 @@ def approx_daily_reach(spark: SparkSession, folder: str, rsd: float = 0.005) ->
 def repeat_impression_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """How soon a product is shown again to the same user: min and median gap in seconds.
 
-    Gaps come from ``lag`` over each (user, product) in time order; the
-    exact median is read from the middle ranks of the sorted gaps, so no
-    group is ever collected into memory.
+    Gaps come from ``lag`` over each (user, product) in time order.  The
+    exact median is read from the middle of the sorted gaps: each gap gets
+    its rank counted from the smallest and from the largest (the two orders
+    are exact reverses, ties broken by impression id), and the middle gaps
+    are those whose two ranks differ by at most one.  Every window here is a
+    running one, so a group is streamed through its sort and never held in
+    memory, however many impressions one user has.
     """
     v = _valid_impressions(spark, folder).select("user_id", "product", "ts", "impression_id")
     key = ["user_id", "product"]
     by_time = Window.partitionBy(*key).orderBy("ts", "impression_id")
     gaps = v.withColumn("gap", (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time)))
                         / F.lit(1_000_000.0)).where(F.col("gap").isNotNull())
-    by_gap = Window.partitionBy(*key).orderBy("gap")
-    ranked = (gaps.withColumn("r", F.row_number().over(by_gap))
-              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*key))))
-    mid = (F.col("r") == F.floor((F.col("n") + 1) / 2)) | (F.col("r") == F.floor(F.col("n") / 2) + 1)
+    up = Window.partitionBy(*key).orderBy("gap", "impression_id")
+    down = Window.partitionBy(*key).orderBy(F.col("gap").desc(), F.col("impression_id").desc())
+    ranked = (gaps.withColumn("r_up", F.row_number().over(up))
+              .withColumn("r_down", F.row_number().over(down)))
+    mid = F.abs(F.col("r_up") - F.col("r_down")) <= 1
     return (ranked.groupBy(*key).agg(
-        (F.max("n") + 1).alias("impressions"), F.min("gap").alias("min_gap_seconds"),
+        (F.count(F.lit(1)) + 1).alias("impressions"), F.min("gap").alias("min_gap_seconds"),
         F.avg(F.when(mid, F.col("gap"))).alias("median_gap_seconds")))
 
 
