@@ -14,6 +14,7 @@ from pickwise.functions.parsing import ISO_INSTANT_TEXT, utc_day
 from pickwise.functions.sqltext import text
 from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state, fold_impressions, known_products
+from pickwise.operators.ordered import carry_last
 from pickwise.plans.batch import recommend_top5, users
 from pickwise.rules import PRODUCTS, SURFACES
 from pickwise.sources.tables import read_rules, read_table
@@ -194,14 +195,20 @@ def top_requesting_users(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 
 def request_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    """Each user's requests grouped into sessions split by more than ``gap_minutes`` idle."""
+    """Each user's requests grouped into sessions split by more than ``gap_minutes`` idle.
+
+    A session is named by its first request.  Both running values -- the
+    previous request's time and the current session's first request -- are
+    computed per (user, hour) with a carry across hours, so a very active
+    account is spread over many tasks instead of one window over its whole
+    history.
+    """
     r = sv.validate_requests(_named_requests(spark, folder))
-    w = Window.partitionBy("user_id").orderBy("ts", "request_id")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = r.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), 1)
-                          .otherwise(0))
-    sessions = starts.withColumn("_sid", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    keys, order = ["user_id"], ["request_id"]
+    r = carry_last(r, keys, "ts", order, F.col("ts"), "_prev_ts", inclusive=False)
+    gap = F.unix_micros("ts") - F.unix_micros("_prev_ts")
+    first = F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), F.struct("ts", "request_id"))
+    sessions = carry_last(r, keys, "ts", order, first, "_sid")
     return (sessions.groupBy("user_id", "_sid")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
@@ -216,7 +223,9 @@ def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
     An as-of join without pairing every request with every version: record
     versions and requests of a user are merged into one time-ordered list
     (versions first on equal times, then by line_no) and each request takes
-    the last version before it with a running ``last(ignorenulls)``.
+    the last version before it with a running ``last(ignorenulls)``, computed
+    per (user, hour) with a carry across hours so that one busy account does
+    not land whole in one task.
     """
     reqs = sv.distinct_requests(_requests(spark, folder)).where(F.col("user_id").isNotNull())
     recs = read_table(spark, folder, "reco_records").where(F.col("user_id").isNotNull())
@@ -229,9 +238,8 @@ def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", F.col("ts").alias("t"), F.lit(1).alias("kind"), "request_id",
         F.lit(None).cast("struct<line_no:bigint,computed_at:string>").alias("rec"),
         F.col("request_id").alias("ord"))
-    w = (Window.partitionBy("user_id").orderBy("t", "kind", "ord")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = rec_rows.unionByName(req_rows).withColumn("cur", F.last("rec", True).over(w))
+    merged = carry_last(rec_rows.unionByName(req_rows), ["user_id"], "t", ["kind", "ord"],
+                        F.col("rec"), "cur")
     return merged.where(F.col("kind") == 1).select(
         "request_id", "user_id", F.col("cur.line_no").alias("line_no"),
         F.col("cur.computed_at").alias("computed_at"))
