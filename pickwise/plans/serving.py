@@ -14,7 +14,7 @@ from pickwise.functions.parsing import ISO_INSTANT_TEXT, utc_day
 from pickwise.functions.sqltext import text
 from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state, fold_impressions, known_products
-from pickwise.operators.ordered import carry_last
+from pickwise.operators.ordered import carry_last, gap_sessions
 from pickwise.plans.batch import recommend_top5, users
 from pickwise.rules import PRODUCTS, SURFACES
 from pickwise.sources.tables import read_rules, read_table
@@ -197,18 +197,13 @@ def top_requesting_users(spark: SparkSession, folder: str, k: int = 10) -> DataF
 def request_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's requests grouped into sessions split by more than ``gap_minutes`` idle.
 
-    A session is named by its first request.  Both running values -- the
-    previous request's time and the current session's first request -- are
-    computed per (user, hour) with a carry across hours, so a very active
+    A session is named by its first request.  Sessions are found per (user,
+    hour) with what is still open carried across hours, so a very active
     account is spread over many tasks instead of one window over its whole
     history.
     """
     r = sv.validate_requests(_named_requests(spark, folder))
-    keys, order = ["user_id"], ["request_id"]
-    r = carry_last(r, keys, "ts", order, F.col("ts"), "_prev_ts", inclusive=False)
-    gap = F.unix_micros("ts") - F.unix_micros("_prev_ts")
-    first = F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), F.struct("ts", "request_id"))
-    sessions = carry_last(r, keys, "ts", order, first, "_sid")
+    sessions = gap_sessions(r, ["user_id"], "ts", ["request_id"], gap_minutes * 60_000_000, "_sid")
     return (sessions.groupBy("user_id", "_sid")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("requests"),
