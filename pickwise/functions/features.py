@@ -81,25 +81,27 @@ def latest_snapshot(features: DataFrame, per_day: bool = False) -> DataFrame:
     """One feature row per customer: the greatest date_processed, then loaded_at.
 
     With ``per_day`` the result has one row per (customer, date_processed)
-    instead.  Exact repeats are interchangeable; a hash of the whole row
-    breaks any remaining tie so the choice is deterministic.
+    instead.  Exact repeats are interchangeable.  Two different rows loaded
+    at the same moment are told apart by their feature values, compared in
+    table order, the greater first and a null after any value, so the choice
+    is deterministic and can be stated in plain SQL.
 
     Plan: ``row_number() == 1`` over a window becomes a partial window-group
     limit before the exchange and a final one after it, so each map task
     forwards at most one row per customer (or customer-day) however many
-    snapshots a hot customer has.
+    snapshots a hot customer has.  The extra sort keys are only compared
+    between rows of one customer that tie on both times.
     """
     keys = ["customer_id", "date_processed"] if per_day else ["customer_id"]
-    order = [F.col("loaded_at").desc(), F.col("_tie").desc()]
+    order = [F.col("loaded_at").desc()] + [F.col(n).desc_nulls_last() for n in FEATURE_NAMES[1:]]
     if not per_day:
         order.insert(0, F.col("date_processed").desc())
     w = Window.partitionBy(*keys).orderBy(*order)
     cols = list(FEATURE_NAMES) + ["date_processed", "loaded_at"]
     return (features.select(*cols)
-            .withColumn("_tie", F.xxhash64(*cols))
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
-            .drop("_rn", "_tie"))
+            .drop("_rn"))
 
 
 def latest_users(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

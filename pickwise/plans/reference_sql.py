@@ -6,6 +6,7 @@ rules, used to test the Spark plans; times are read in UTC whatever the
 session's zone.
 """
 
+from pickwise.functions.features import FEATURE_NAMES
 from pickwise.rules import PRODUCTS, SURFACES
 
 _PRODUCTS = ", ".join(f"'{p}'" for p in PRODUCTS)
@@ -118,11 +119,16 @@ def _finite(c: str) -> str:
     return f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c}{scaled} END AS {c}"
 
 
+# Different rows loaded at the same moment: feature values in table order,
+# the greater first, nulls after values.
+_TIE_ORDER = ", ".join(f"{n} DESC NULLS LAST" for n in FEATURE_NAMES[1:])
+
 # The latest snapshot per customer, with the doubles the queries below read made finite.
 LATEST_USERS_SQL = f"""
 SELECT * REPLACE ({", ".join(_finite(c) for c in _DOUBLES)}), customer_id AS user_id
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
-                                   ORDER BY date_processed DESC, loaded_at DESC) AS rn
+                                   ORDER BY date_processed DESC, loaded_at DESC,
+                                            {_TIE_ORDER}) AS rn
       FROM user_features) WHERE rn = 1
 """
 

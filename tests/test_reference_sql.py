@@ -54,9 +54,10 @@ def rows_key(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,24 @@ def test_matches_reference_sql(name, spark, duck, folder):
     got = rows_key(df.collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_latest_snapshot_breaks_load_ties_by_values(spark):
+    """Two different rows of one customer loaded at the same moment.
+
+    The values are made up for the test.  The row with a value where the
+    other has a null wins; the result is the same in both input orders.
+    """
+    from tests.conftest import feature_rows
+    from pickwise.functions.features import derived_columns, latest_users
+
+    full = {"customer_id": "C1", "acc0_amt_debits_p30": 6000.0, "acc0_amt_debits_c30": 6000.0,
+            "acc0_amt_debits_c60": 12000.0, "acc0_vintage": 100}
+    gap = dict(full, acc0_amt_debits_p30=None)
+    older = dict(full, date_processed="2026-04-06", acc0_amt_debits_p30=1.0)
+    for rows in ([full, gap, older], [older, gap, full]):
+        users = latest_users(feature_rows(spark, rows))
+        got = users.select("user_id", "acc0_amt_debits_p30").collect()
+        assert [(r[0], r[1]) for r in got] == [("C1", 6000.0)]
+        flags = users.select(*derived_columns()).select("large_recurring_debit").collect()
+        assert [r[0] for r in flags] == [True]
