@@ -9,7 +9,7 @@ from pickwise.llm import boosted_trees, decision_list, decontaminate, maxent, pa
 from pickwise.llm.encoding import ids_checksum
 from pickwise.llm.near_duplicates import duplicate_classes as near_duplicate_classes
 from pickwise.llm.repeated_passages import remove_repeats
-from pickwise.llm.text import shared_folder
+from pickwise.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as indexed shards, and describe each document from the files."""
-    manifest = token_shards.write_shards(_table(spark, folder, "documents"), shared_folder(spark, "tokens"))
+    manifest = token_shards.write_shards(_table(spark, folder, "documents"), new_work_dir(spark, "tokens"))
     read = token_shards.read_shards(manifest)
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), ids_checksum(F.col("ids")).alias("ids_crc32"))
 

@@ -12,9 +12,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.session import new_work_dir
+
 #: Text bytes handled at once; working arrays take about 50 times as much.
 PIECE_BYTES = 1 << 20
 
@@ -122,23 +124,9 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path below the folder all executors share (``spark.checkpoint.dir``)."""
-    from uuid import uuid4
-
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        import tempfile
-
-        root = f"file://{tempfile.gettempdir()}/pickwise-shared"
-    return f"{root.rstrip('/')}/{name}-{uuid4().hex}"
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: cuts the lineage."""
     spark = df.sparkSession
-    path = shared_folder(spark, name)
+    path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
