@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.text import written
 
+#: Links that one task writes in each round.
+EDGES_PER_FILE = 100_000
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Each linked node (columns a, b: long) with the smallest node it is connected to: node, component.
@@ -15,16 +18,16 @@ def connected(links: DataFrame) -> DataFrame:
     them, until nothing changes: about the logarithm of the longest path in
     rounds.  Each round is a written table, so lost executors cost one round.
     """
-    edges = written(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), "links")
+    edges = written(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b"), "links")
     seen = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        up = both.join(smallest, "a").where("b > a").selectExpr("b as a", "low as b").distinct()
-        lows = up.groupBy("a").agg(F.min("b").alias("low"))
-        down = up.join(lows, "a")
-        edges = written(down.selectExpr("b as a", "low as b").where("a <> b").union(lows.selectExpr("a", "low as b")).distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return edges.selectExpr("a as node", "b as component")
+            return edges.distinct().selectExpr("a as node", "b as component")
         seen = state
+        both = edges.union(edges.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        up = both.where("b > a").join(low, "a").selectExpr("b as a", "least(a, low) as b")
+        low = up.groupBy("a").agg(F.min("b").alias("low"))
+        down = up.join(low, "a").selectExpr("if(b = low, a, b) as a", "low as b")
+        edges = written(down.coalesce(1 + state[0] // EDGES_PER_FILE), "links")

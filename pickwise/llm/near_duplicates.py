@@ -3,10 +3,9 @@
 A document's sketch holds, for several hash functions, its few smallest
 occurrence-labelled five-word shingles in text order (Order MinHash), so that
 texts of the same words in another order differ.  Documents with an equal part
-of a sketch are candidates.  Inside such a bucket each text is compared with
-one or two others that all share, not with all; further rounds choose new
-partners wherever a bucket still spans several groups.  A candidate counts if a
-banded alignment finds at least 0.8 of all shingles in common.
+of a sketch are candidates.  Inside such a bucket each text is compared with a
+few that all share, not with all.  A candidate counts if a banded alignment
+finds at least 0.8 of all shingles in common.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from pickwise.llm.text import LOWER, SpanHash, flat, mix, shingles, slices, text
 SHINGLE_WORDS = 5
 #: Parts of a sketch, and shingles in each: of texts with 0.8 in common one in 90,000 shares no part.
 PARTS, PART_SHINGLES = 16, 3
-#: Texts compared with one partner in one task; a partner of more is repeated.
-SHARE = 256
+#: Shares that the texts compared with one partner are dealt into.
+SHARES = 256
 
 _SEEDS = mix(np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 _FACTORS = mix(_SEEDS) | np.uint64(1)
@@ -149,30 +148,28 @@ def _whole(runs: np.ndarray) -> int:
     return int(mix(np.array([(runs * weights).sum(dtype=np.uint64) + np.uint64(len(runs))]))[0])
 
 
-def _candidates(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs text_id, partner: each text of a bucket with one that is in another group."""
-    if groups is None:
-        grouped = buckets.withColumn("component", F.col("text_id"))
-    else:
-        grouped = buckets.join(groups, F.col("text_id") == F.col("node"), "left").select("part", "text_id", F.coalesce("component", "text_id").alias("component"))
-    ends = grouped.groupBy("part").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by("text_id", "component").alias("low_text"), F.max_by("text_id", "component").alias("high_text"),
-    ).where("low <> high")
-    pairs = grouped.join(ends, "part").selectExpr("text_id", "if(component = low, high_text, low_text) as partner")
-    return pairs.groupBy(F.least("text_id", "partner").alias("partner"), F.greatest("text_id", "partner").alias("text_id")).agg(F.count("*").alias("votes"))
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Distinct pairs text_id, partner of texts that share a part: each text of a bucket with its up to four hubs.
+
+    The hubs are the first and last texts of a bucket in two unrelated orders.
+    Texts alike share about half of their buckets, and most of those hold nothing
+    else or only further texts alike, so their links meet in a hub somewhere.
+    """
+    parts = rows.select("text_id", F.explode("parts").alias("part"))
+    other = F.expr(f"text_id ^ {0x5DEECE66D1234567}L")
+    hubs = parts.groupBy("part").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.min(other).alias("other_low"), F.max(other).alias("other_high"))
+    hubs = hubs.where("low <> high").select("part", F.expr(f"array_distinct(array(low, high, other_low ^ {0x5DEECE66D1234567}L, other_high ^ {0x5DEECE66D1234567}L))").alias("hubs"))
+    pairs = parts.join(hubs, "part").select("text_id", F.explode("hubs").alias("hub")).where("text_id <> hub")
+    return pairs.select(F.least("text_id", "hub").alias("partner"), F.greatest("text_id", "hub").alias("text_id")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are alike.  A partner's text comes first and its texts stream past it."""
-    shares = pairs.groupBy("partner").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
-    members = (
-        pairs.join(shares, "partner").join(texts, "text_id")
-        .select("partner", F.expr("cast(pmod(xxhash64(text_id), shares) as int)").alias("share"), "text_id", "text", F.lit(1).alias("place"))
-    )
+    """The pairs (a, b) whose texts are alike.  A partner's text comes first and its texts stream past it."""
+    shared = pairs.withColumn("share", F.expr(f"cast(pmod(xxhash64(text_id), {SHARES}) as int)"))
+    members = shared.join(texts, "text_id").select("partner", "share", "text_id", "text", F.lit(1).alias("place"))
     partners = (
-        shares.join(texts.withColumnRenamed("text_id", "partner"), "partner")
-        .select("partner", F.explode(F.expr("sequence(0, shares - 1)")).alias("share"), F.col("partner").alias("text_id"), "text", F.lit(0).alias("place"))
+        shared.select("share", F.col("partner").alias("text_id")).distinct().join(texts, "text_id")
+        .select(F.col("text_id").alias("partner"), "share", "text_id", "text", F.lit(0).alias("place"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +189,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> DataFrame:
+def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Every row of ``docs`` with its class: doc_id, row_key, class_id, class_docs, first_row.
 
     class_id is the smallest doc_id of the class, first_row the row_key of that
@@ -201,32 +198,15 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> D
     in one class, and null ids count as smallest.
     """
     rows = written(sketches(docs), "sketches")
-    parts = rows.select("text_id", F.explode("parts").alias("part")).distinct()
-    shared = parts.groupBy("part").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high").select("part")
-    buckets = written(parts.join(shared, "part"), "buckets")
-    sources = rows.join(buckets.select("text_id").distinct(), "text_id", "left_semi").groupBy("text_id").agg(F.min("row_key").alias("source_row"))
+    pairs = written(_candidates(rows), "pairs")
+    wanted = pairs.select(F.explode(F.array("partner", "text_id")).alias("text_id")).distinct()
+    sources = rows.join(wanted, "text_id").groupBy("text_id").agg(F.min("row_key").alias("source_row"))
     narrow = docs.select(row_key(docs).alias("source_row"), text_or_empty(docs).alias("text"))
     texts = written(sources.join(narrow, "source_row").select("text_id", "text"), "texts")
-    links, groups, tried = None, None, None
-    for turn in range(rounds):
-        pairs = _candidates(buckets, groups)
-        if turn == 0:
-            pairs = pairs.groupBy("text_id").agg(F.max_by("partner", "votes").alias("partner"))
-        pairs = pairs.select("partner", "text_id")
-        if tried is not None:
-            pairs = pairs.join(tried, ["partner", "text_id"], "left_anti")
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        found = written(_verified(pairs, texts, least), "alike")
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        groups = connected(links)
-    placed = rows.select("doc_id", "row_key", "text_id")
-    if groups is not None:
-        placed = placed.join(groups, F.col("text_id") == F.col("node"), "left").select("doc_id", "row_key", F.coalesce("component", "text_id").alias("text_id"))
-    classes = placed.groupBy("text_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("class_docs"))
-    return placed.join(classes, "text_id").select("doc_id", "row_key", F.col("first.doc_id").alias("class_id"), "class_docs", F.col("first.row_key").alias("first_row"))
+    groups = connected(_verified(pairs, texts, least))
+    placed = rows.join(groups, F.col("text_id") == F.col("node"), "left").select("doc_id", "row_key", F.coalesce("component", "text_id").alias("class"))
+    classes = placed.groupBy("class").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("class_docs"))
+    return placed.join(classes, "class").select("doc_id", "row_key", F.col("first.doc_id").alias("class_id"), "class_docs", F.col("first.row_key").alias("first_row"))
 
 
 def without_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
