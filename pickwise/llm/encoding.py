@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words whose ids one Python worker remembers, at most (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def default_tokenizer() -> str:
@@ -18,12 +19,27 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+#: Marks that a byte-level tokenizer keeps together after a word.
+MARKS = ".,;:!?*$%&#|()\"-"
+
+
+def byte_characters() -> dict[int, int]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+
+
+_LOOSE = re.compile(r" \s")
+_BYTES = byte_characters()
+
+
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     A byte-level tokenizer splits before each space that follows a non-space, so
     a text's ids are those of its space-separated words in a row.  Texts with
-    adjacent spaces, and other kinds of tokenizer, are encoded in one piece.
+    white space after a space, and other kinds of tokenizer, are encoded in one piece.
     Strings of special tokens inside a text are ordinary text.
     """
 
@@ -37,21 +53,49 @@ class TextEncoder:
         split = self.tokenizer.pre_tokenizer
         self._by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
         self._known: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_word(self, word: str, lead: str = " ") -> bytes | None:
+        """Ids of letters and the marks or line ends after them; None for any other word.
+
+        Letters, a run of marks and a line end between two words are split from
+        each other whatever stands around them, so each has its own ids.
+        """
+        core = word.rstrip(MARKS)
+        if core.isalpha():
+            written = (lead + core).encode().decode("latin-1").translate(_BYTES)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+            return ids if core == word else ids + self._mark(word[len(core) :])
+        first, line_end, rest = word.partition("\n")
+        if line_end and first and rest and not rest[0].isspace() and not first[-1].isspace():
+            before, after = self._encode_word(first, lead), self._encode_word(rest, "")
+            return None if before is None or after is None else before + self._mark("\n") + after
+        return None
+
+    def _mark(self, text: str) -> bytes:
+        if text not in self._marks:
+            if len(self._marks) > 10_000:
+                self._marks.clear()
+            self._marks[text] = self._encode([text])[0]
+        return self._marks[text]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known, whole = self._known, [not self._by_word or "  " in t for t in texts]
+        known, whole = self._known, [not self._by_word or _LOOSE.search(t) is not None for t in texts]
         words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
         first = iter(self._encode([t if w else ws[0] for t, w, ws in zip(texts, whole, words)]))
         found = [list(map(known.get, ws[1:])) for ws in words]
         new = list({w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws[1:], ids) if i is None})
         if new:
-            known.update(zip(new, self._encode([f" {w}" for w in new])))
+            ids = [self._encode_word(w) for w in new]
+            known.update(zip(new, ids))
+            others = [w for w, i in zip(new, ids) if i is None]
+            known.update(zip(others, self._encode([f" {w}" for w in others])))
         return [next(first) + b"".join(map(known.__getitem__, ws[1:]) if None in ids else ids) for ws, ids in zip(words, found)]
 
 

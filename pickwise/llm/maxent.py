@@ -32,6 +32,7 @@ ANCHORS = 16
 #: The end of a document counts as a word; no text holds it.
 END = np.uint64(0)
 _STEP_WORDS = 8192
+_TABLE_BITS = 20
 _BLOCK_ROWS = 256
 
 
@@ -45,12 +46,29 @@ class Vocabulary:
     total: int
     distinct: int
 
+    def __post_init__(self) -> None:
+        """A table from the upper bits of a hash to its word; words that share them with another are kept aside."""
+        self._table = np.zeros(1 << _TABLE_BITS, np.int32)
+        slots = self._slots(self.words)
+        self._table[slots] = np.arange(len(self.words))
+        self._aside = np.flatnonzero(self._table[slots] != np.arange(len(self.words)))
+
+    @staticmethod
+    def _slots(words: np.ndarray) -> np.ndarray:
+        return (words >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
     def find(self, words: np.ndarray) -> np.ndarray:
         """Index of each word, or -1 for a rare one."""
         if not len(self.words):
             return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
+        found = self._table[self._slots(words)].astype(np.int64)
+        missed = np.flatnonzero(self.words[found] != words)
+        found[missed] = -1
+        if len(self._aside) and len(missed):
+            aside = self.words[self._aside]
+            at = np.minimum(np.searchsorted(aside, words[missed]), len(aside) - 1)
+            found[missed] = np.where(aside[at] == words[missed], self._aside[at], -1)
+        return found
 
     def log_in_class(self) -> np.ndarray:
         totals = np.bincount(self.classes, self.counts, CLASSES)
@@ -167,13 +185,13 @@ def features(words: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.nd
     return np.stack([np.zeros(len(words), np.int64), *((mix(h) % np.uint64(FEATURE_ROWS - 1)).astype(np.int64) + 1 for h in hashed)])
 
 
-def class_log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class at each position."""
+def class_weights(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Summed weights of every class at each position, the greatest shifted to 0."""
     logits = weights[rows[0]]
     for r in rows[1:]:
         logits += weights[r]
     logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    return logits
 
 
 def train(docs: DataFrame, known: Vocabulary, tasks: int, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
@@ -193,11 +211,12 @@ def train(docs: DataFrame, known: Vocabulary, tasks: int, rounds: int = 2, rate:
                 rows = features(tokens, classes, first)
                 for k in range(0, len(tokens), _STEP_WORDS):
                     part, target = rows[:, k : k + _STEP_WORDS], classes[k : k + _STEP_WORDS]
-                    slope = -np.exp(class_log_odds(own, part))
+                    slope = np.exp(class_weights(own, part))
+                    slope *= -1 / slope.sum(1, keepdims=True)
                     slope[np.arange(len(target)), target] += 1
                     own[0] += rate * slope.mean(0)
                     for r in part[1:]:
-                        order = np.argsort(r, kind="stable")
+                        order = np.argsort(r.astype(np.uint16), kind="stable")
                         ranked = r[order]
                         cuts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
                         size = np.diff(np.append(cuts, len(ranked)))
@@ -244,8 +263,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rows = features(tokens, classes, first)
                 model = np.empty(len(tokens))
                 for k in range(0, len(tokens), _STEP_WORDS):
-                    odds = class_log_odds(weights, rows[:, k : k + _STEP_WORDS])
-                    model[k : k + _STEP_WORDS] = odds[np.arange(len(odds)), classes[k : k + _STEP_WORDS]] / np.log(10)
+                    logits = class_weights(weights, rows[:, k : k + _STEP_WORDS])
+                    chosen = logits[np.arange(len(logits)), classes[k : k + _STEP_WORDS]]
+                    model[k : k + _STEP_WORDS] = (chosen - np.log(np.exp(logits).sum(1))) / np.log(10)
                 plain = np.zeros(len(tokens))
                 model[frequent] += in_class[found[frequent]]
                 plain[frequent] = base[found[frequent]]
