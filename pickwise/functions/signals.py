@@ -72,14 +72,14 @@ def derived_signals(as_of) -> dict[str, str]:
         "rupay_upgrade": _one_or_half("rupay_cc_profile"),
         "income_confidence": _one_or_half("upper(calculated_income_confidence_v4) = 'HIGH'"),
         "days_since_cc_bill": f"CAST({days_since_cc_bill(as_of)} AS DOUBLE)",
-        "recharge_count_3m": "CAST(" + " + ".join(
-            z(f"cnt_paytm_wallet_recharge_m{i}") for i in (1, 2, 3)) + " AS DOUBLE)",
+        "recharge_count_3m": " + ".join(
+            f"CAST({z(f'cnt_paytm_wallet_recharge_m{i}')} AS DOUBLE)" for i in (1, 2, 3)),
         "recharge_avg_3m": "(" + " + ".join(
             z(f"sum_amt_topup_m{i}") for i in (1, 2, 3)) + ") / 3.0D",
         "active_bill_types": f"CAST({count_equal_one(BILL_FLAGS)} AS DOUBLE)",
         "payment_app_count": f"CAST({count_equal_one(PAYMENT_APP_FLAGS)} AS DOUBLE)",
-        "credit_applications": (f"CAST({z('cnt_loan_applications_c30')} + "
-                                f"{z('cnt_cc_applications_c30')} AS DOUBLE)"),
+        "credit_applications": (f"CAST({z('cnt_loan_applications_c30')} AS DOUBLE) + "
+                                f"CAST({z('cnt_cc_applications_c30')} AS DOUBLE)"),
     }
 
 

@@ -302,8 +302,8 @@ def coverage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     agg = r.agg(F.count(F.lit(1)).alias("users"),
                 F.count_if(F.size("ranked") > 0).alias("covered"),
                 F.count_if(F.col("health_tier") == "STRESSED").alias("stressed"))
-    return agg.select("users", "covered", (F.col("covered") / F.col("users")).alias("coverage"),
-                      "stressed", (F.col("stressed") / F.col("users")).alias("suppression_rate"))
+    return agg.select("users", "covered", F.try_divide("covered", "users").alias("coverage"),
+                      "stressed", F.try_divide("stressed", "users").alias("suppression_rate"))
 
 
 def product_mix_top5(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +104,9 @@ def read_mark(spark: SparkSession, mark_path: str, default: str = DEFAULT_MARK)
     """The stored mark, or ``default`` when none has been written yet."""
     try:
         row = spark.read.parquet(mark_path).agg(F.max("mark")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
     return str(row[0]) if row and row[0] is not None else default
 

@@ -15,7 +15,8 @@ from pickwise.functions.sqltext import text
 from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state, fold_impressions, known_products
 from pickwise.operators.ordered import carry_last, gap_sessions
-from pickwise.plans.batch import recommend_top5, users
+from pickwise.operators.spread import join_spread
+from pickwise.plans.batch import ranked
 from pickwise.rules import PRODUCTS, SURFACES
 from pickwise.sources.tables import read_rules, read_table
 
@@ -45,8 +46,8 @@ def fatigue_unnest(spark: SparkSession, folder: str) -> DataFrame:
     text is parsed as an ISO-8601 instant, anything else is null.
     """
     store = serving_store_load(spark, folder)
-    later_same = ("array_contains(transform(fatigue, (g, j) -> j > e.i AND "
-                  "g.product = e.f.product), true)")
+    later_same = ("exists(transform(fatigue, (g, j) -> "
+                  "coalesce(j > e.i AND g.product = e.f.product, false)), same -> same)")
     kept = (f"filter(transform(fatigue, (f, i) -> named_struct('i', i, 'f', f)), "
             f"e -> e.f.product IN ({PRODUCT_LIST}) AND NOT {later_same})")
     rows = F.expr(f"transform({kept}, e -> e.f)")
@@ -79,7 +80,7 @@ def _valid_with_store(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("status") == "VALID")
     store = serving_store_load(spark, folder).where(F.col("user_id") != "") \
         .select("user_id", "computed_at", "candidates")
-    return r.join(store, "user_id", "left")
+    return join_spread(r, store, "user_id", "request_id")
 
 
 def request_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,7 @@ def request_lookup(spark: SparkSession, folder: str) -> DataFrame:
     j = _valid_with_store(spark, folder)
     return j.selectExpr("request_id", "user_id",
                         "coalesce(size(candidates) > 0, false) AS found",
-                        "CAST(coalesce(size(candidates), 0) AS INT) AS n_candidates",
+                        "greatest(coalesce(size(candidates), 0), 0) AS n_candidates",
                         "computed_at")
 
 
@@ -97,7 +98,7 @@ def _served(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame
     reqs = sv.validate_requests(sv.distinct_requests(_requests(spark, folder)))
     store = sv.store_with_state(serving_store_load(spark, folder),
                                 read_table(spark, folder, "fatigue_state"))
-    j = reqs.join(store, "user_id", "left").withColumn(
+    j = join_spread(reqs, store, "user_id", "request_id").withColumn(
         "candidates", F.expr("CASE WHEN status = 'VALID' THEN candidates END"))
     return sv.pick_winner(sv.score_surface(j, rules), strict)
 
@@ -368,7 +369,9 @@ def impressions_without_request(spark: SparkSession, folder: str) -> DataFrame:
     imp = read_table(spark, folder, "impressions").dropDuplicates(["impression_id"])
     ids = _requests(spark, folder).select("request_id").distinct() \
         .withColumn("_logged", F.lit(True))
-    j = imp.join(ids, "request_id", "left")
+    # Impressions without a request id match nothing, so they needn't meet in one task of the join.
+    unknown = imp.where("request_id IS NULL").withColumn("_logged", F.lit(None).cast("boolean"))
+    j = imp.where("request_id IS NOT NULL").join(ids, "request_id", "left").unionByName(unknown)
     return (j.groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("impressions"),
                  F.count_if(F.col("_logged").isNotNull()).alias("with_request"))
@@ -388,7 +391,7 @@ def stored_record_validation(spark: SparkSession, folder: str) -> DataFrame:
         ("NULL_USER", "user_id IS NULL"),
         ("BAD_TIER", "NOT coalesce(health_tier IN ('HEALTHY', 'NEUTRAL', 'STRESSED'), false)"),
         ("BAD_COMPUTED_AT", f"({iso_instant_sql('computed_at')}) IS NULL"),
-        ("NO_CANDIDATES", "coalesce(size(candidates), 0) = 0"),
+        ("NO_CANDIDATES", "coalesce(size(candidates), 0) <= 0"),
         ("TOO_MANY_CANDIDATES", "coalesce(size(candidates), 0) > 5"),
         ("UNKNOWN_PRODUCT", f"coalesce(exists(candidates, c -> NOT coalesce(c.product IN ({PRODUCT_LIST}), false)), false) "
                             f"OR coalesce(exists(fatigue, f -> NOT coalesce(f.product IN ({PRODUCT_LIST}), false)), false)"),
@@ -426,9 +429,8 @@ def top1_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whose first product changed between the stored results and a fresh run."""
     old = serving_store_load(spark, folder).selectExpr(
         "user_id", "try_element_at(candidates, 1).product AS old_product")
-    new = recommend_top5(spark, folder).where(F.col("rank") == 1) \
-        .select("user_id", F.col("product").alias("new_product"))
-    fresh = users(spark, folder).select("user_id").join(new, "user_id", "left")
+    fresh = ranked(spark, folder).select(
+        "user_id", F.try_element_at("ranked", F.lit(1))["product"].alias("new_product"))
     j = old.join(fresh, "user_id")
     return j.select("user_id", "old_product", "new_product",
                     (~F.col("old_product").eqNullSafe(F.col("new_product"))).alias("changed"))

@@ -15,12 +15,12 @@ from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state
 from pickwise.plans.serving import serving_store_load
 from pickwise.session import new_work_dir
-from pickwise.sources.tables import read_rules, read_table
+from pickwise.sources.tables import read_rules, read_table, stream_path
 from pickwise.streaming import impressions as imp
 from pickwise.streaming import requests as rq
 
 
-def run_hourly_request_counts(spark: SparkSession, source: str, name: str | None = None,
+def run_hourly_request_counts(spark: SparkSession, source: str,
                               work: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the hourly request counts over request files in ``source``; return final windows.
@@ -30,7 +30,7 @@ def run_hourly_request_counts(spark: SparkSession, source: str, name: str | None
     """
     work = work or new_work_dir(spark, "hourly-requests")
     stream = rq.hourly_request_counts(
-        rq.read_request_stream(spark, source, name, max_files_per_trigger))
+        rq.read_request_stream(spark, source, max_files_per_trigger))
     q = rq.start_to_table(stream, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.schema("window_start timestamp, surface string, requests bigint") \
@@ -43,7 +43,7 @@ def impression_fatigue_stream(spark: SparkSession, folder: str, work: str | None
     work = work or new_work_dir(spark, "impression-fatigue")
     known = serving_store_load(spark, folder).select("user_id")
     counters = imp.impression_counters(
-        imp.read_impression_stream(spark, folder, max_files_per_trigger=max_files_per_trigger),
+        imp.read_impression_stream(spark, stream_path(folder, "impressions"), max_files_per_trigger),
         known)
     q = imp.start_counters(counters, f"{work}/counters", f"{work}/checkpoint")
     q.awaitTermination()
@@ -59,7 +59,7 @@ def serve_request_stream(spark: SparkSession, folder: str, work: str | None = No
     store_state = sv.store_with_state(serving_store_load(spark, folder),
                                       read_table(spark, folder, "fatigue_state"))
     stream = rq.serve_request_stream(
-        rq.read_request_stream(spark, folder, max_files_per_trigger=max_files_per_trigger),
+        rq.read_request_stream(spark, stream_path(folder, "surface_requests"), max_files_per_trigger),
         store_state, rules)
     q = rq.start_to_table(stream, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()

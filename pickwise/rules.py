@@ -9,8 +9,7 @@ Two small tables drive scoring and serving:
   creative_variant, affinities`` (a list of ``surface, affinity``).
 
 They are configuration, not data: they do not grow with the user tables.  A
-job reads them once, checks that they are no larger than ``MAX_RULE_ROWS``,
-and compiles them into literal column expressions.  Catalyst then folds the
+job reads and checks them, and compiles them into literal column expressions.  Catalyst then folds the
 constants and the scoring runs inside whole-stage generated code, one
 projection per user row, with no join against the rules.
 """
@@ -54,9 +53,6 @@ DEFAULT_PRIORITY = 0.5
 # Impression cap of a product that has no policy row.
 DEFAULT_MAX_IMPRESSIONS = 3
 
-# Largest rule table a job accepts; the shipped tables have 45 and 11 rows.
-MAX_RULE_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Signal:
@@ -262,25 +258,15 @@ def rules_to_frames(spark: SparkSession, rules: RuleSet) -> tuple[DataFrame, Dat
             spark.createDataFrame(pol_rows, POLICIES_SCHEMA))
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"{what} has more than {MAX_RULE_ROWS} rows; it is not a rule table")
-    return rows
-
-
 def load_rules(signals: DataFrame, policies: DataFrame) -> RuleSet:
     """Read the two rule tables into a RuleSet.
 
-    Both tables are bounded configuration; reading more than MAX_RULE_ROWS
-    rows is refused.  Repeated scorecard rows (same product and position) are
+    Both tables are configuration that doesn't grow with the data.  Repeated scorecard rows (same product and position) are
     copies and are read once.
     """
-    sig_rows = _bounded_rows(
-        signals.select(*[f.name for f in SIGNALS_SCHEMA.fields])
-        .dropDuplicates(["product", "position"]), "scorecard_signals")
-    pol_rows = _bounded_rows(
-        policies.select(*[f.name for f in POLICIES_SCHEMA.fields]), "product_policies")
+    sig_rows = signals.select(*[f.name for f in SIGNALS_SCHEMA.fields]) \
+        .dropDuplicates(["product", "position"]).collect()
+    pol_rows = policies.select(*[f.name for f in POLICIES_SCHEMA.fields]).collect()
     sigs = tuple(sorted(
         (Signal(r["product"], int(r["position"]), r["signal"], r["input"], r["kind"],
                 r["min_value"], r["max_value"], float(r["weight"])) for r in sig_rows),
@@ -372,14 +358,7 @@ def scorecard_violations(signals: DataFrame, policies: DataFrame) -> DataFrame:
 
 def require_valid_rules(signals: DataFrame, policies: DataFrame) -> None:
     """Fail before scoring when the rule tables break any check."""
-    bad = scorecard_violations(signals, policies).limit(20).collect()
+    bad = scorecard_violations(signals, policies).collect()
     if bad:
         listed = "; ".join(f"{r['check']} {r['product']} {r['detail']}" for r in bad)
         raise ValueError(f"invalid rule set: {listed}")
-
-
-def adjustment_column(text: Column) -> Column:
-    """Column form of adjustment_value: the delta, or null for BLOCKED."""
-    return (F.when(text.isNull(), F.lit(0.0))
-            .when(text == BLOCKED, F.lit(None).cast("double"))
-            .otherwise(F.coalesce(text.try_cast("double"), F.lit(0.0))))

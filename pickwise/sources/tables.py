@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.rules import RuleSet, load_rules
+from pickwise.rules import RuleSet, load_rules, require_valid_rules
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,17 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-_RULES: dict[tuple[str, str], RuleSet] = {}
+def stream_path(folder: str, name: str) -> str:
+    """A pattern that matches exactly one table, be it a file or a folder of files.
+
+    A streaming source lists what a pattern matches, and takes a plain path for a folder.
+    """
+    return os.path.join(folder, f"{name}.parque[t]")
 
 
 def read_rules(spark: SparkSession, folder: str) -> RuleSet:
-    """The rule set of a data folder (its two small rule tables).
+    """The rule set of a data folder, as its two small rule tables stand now.
 
-    Read once per application and folder: every query of a run then plans
-    against the same rules without re-reading them.
+    Fails with every violation named if the tables break a rule check, so no
+    job scores with invalid rules.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _RULES:
-        _RULES[key] = load_rules(read_table(spark, folder, "scorecard_signals"),
-                                 read_table(spark, folder, "product_policies"))
-    return _RULES[key]
+    signals, policies = (read_table(spark, folder, t) for t in ("scorecard_signals", "product_policies"))
+    require_valid_rules(signals, policies)
+    return load_rules(signals, policies)

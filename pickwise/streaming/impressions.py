@@ -20,13 +20,13 @@ IMPRESSION_SCHEMA = ("impression_id bigint, request_id bigint, user_id string, p
                      "surface string, ts timestamp")
 
 
-def read_impression_stream(spark: SparkSession, folder: str, name: str = "impressions",
+def read_impression_stream(spark: SparkSession, path: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(IMPRESSION_SCHEMA)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """The Parquet impression files that ``path`` (a pattern) names, as a stream."""
+    reader = spark.readStream.schema(IMPRESSION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def impression_counters(impressions: DataFrame, known_users: DataFrame) -> DataFrame:

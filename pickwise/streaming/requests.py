@@ -26,12 +26,10 @@ LATE_AFTER = "2 hours"
 WATERMARK_DELAY = "3 hours"
 
 
-def read_request_stream(spark: SparkSession, path: str, name: str | None = "surface_requests",
+def read_request_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet request files under ``path`` as a stream (only ``name*`` files when named)."""
+    """The Parquet request files that ``path`` (a pattern) names, as a stream."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
