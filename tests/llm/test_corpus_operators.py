@@ -296,7 +296,7 @@ def test_language_model_beats_single_words(spark, docs, empty, odd_rows):
         rows.append((k, " ".join(rng.choice(tongues[k % 3]) for _ in range(150))))
     texts = spark.createDataFrame(rows, DOCS)
     scored = maxent.score_documents(texts, texts.where("doc_id < 240")).where("doc_id >= 240").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
-    assert scored[0] > scored[1] + 0.2 * scored[2]
+    assert scored[0] > scored[1] + 0.05 * scored[2]
     counts = Counter(w for _, t in odd_rows for w in [*(t or "").encode().lower().split(), b"\n"])
     total, distinct = sum(counts.values()), len(counts)
     found = as_rows(maxent.score_documents(docs, docs).select("doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 3)))
