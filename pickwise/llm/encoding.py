@@ -84,8 +84,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
+            for word in list(self._known)[REMEMBERED_WORDS // 2 :]:
+                del self._known[word]
         known, whole = self._known, [not self._by_word or _LOOSE.search(t) is not None for t in texts]
         words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
         first = iter(self._encode([t if w else ws[0] for t, w, ws in zip(texts, whole, words)]))
