@@ -28,12 +28,6 @@ def trim_control(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_CONTROL, "")
 
 
-def blank_to_null(c: Column) -> Column:
-    """Trimmed text, or null when nothing is left."""
-    t = trim_control(c)
-    return F.when(t != "", t)
-
-
 def parse_int(text: Column) -> Column:
     """32-bit integer from already trimmed text; null unless integral and in range."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
@@ -44,16 +38,6 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def parse_double(text: Column) -> Column:
-    """Finite double from already trimmed text, null otherwise."""
-    return finite_or_null(text.try_cast("double"))
-
-
-def parse_bool(text: Column) -> Column:
-    """True for ``true`` in any case or ``1``; false for other text; null stays null."""
-    return F.when(text.isNotNull(), F.lower(text).isin("true", "1"))
-
-
 def iso_date(text: Column) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``; null otherwise."""
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
@@ -86,9 +70,3 @@ def iso_instant_text(ts: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour containing a timestamp."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
-                              * F.lit(3_600_000_000))

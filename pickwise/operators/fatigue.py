@@ -96,17 +96,20 @@ def penalty_sql(state: str, cap: int | str, now: str) -> str:
             f"ELSE {base} + CASE WHEN {recent} THEN {RECENCY_SURCHARGE!r}D ELSE 0.0D END END")
 
 
-def fold_impressions(start: DataFrame, impressions: DataFrame) -> DataFrame:
+def count_impressions(impressions: DataFrame) -> DataFrame:
+    """Impressions per (user_id, product): their number ``n`` and the latest time ``last_ts``."""
+    return (impressions.groupBy("user_id", "product")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")))
+
+
+def fold_impressions(start: DataFrame, counts: DataFrame) -> DataFrame:
     """New fatigue state after a batch of counted impressions.
 
-    ``start`` is compacted state; ``impressions`` holds the impressions that
+    ``start`` is compacted state; ``counts`` are those of the impressions that
     count (deduplicated, known product, known user).  Per pair: count plus
     impressions, latest impression time, converted cleared by any impression.
-    Pairs without impressions are carried unchanged.  Impressions are counted
-    with a map-side partial aggregate before the single full outer join.
+    Pairs without impressions are carried unchanged.
     """
-    counts = (impressions.groupBy("user_id", "product")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")))
     joined = start.join(counts, ["user_id", "product"], "full_outer")
     return joined.select(
         "user_id", "product",

@@ -27,14 +27,17 @@ HOUR_US = 3600 * 1_000_000
 
 def carry_last(df: DataFrame, keys: list[str], time_col: str, order: list[str],
                value: Column, out: str, inclusive: bool = True,
-               bucket_us: int = HOUR_US) -> DataFrame:
+               bucket_us: int = HOUR_US, null_keys: bool = True) -> DataFrame:
     """Add ``out``: the last non-null ``value`` before (or at) each row per key.
 
     Rows are ordered by ``time_col`` then ``order`` (which must make the order
     total within a key).  With ``inclusive`` the row's own value counts.
+    When no key is null, ``null_keys=False`` saves a shuffle of all rows.
     """
     bucket = "_carry_bucket"
-    d = (df.withColumn(bucket, F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_us)))
+    # Null times form the key's first bucket, as nulls sort first in a window.
+    d = (df.withColumn(bucket, F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_us)),
+                                          F.lit(-(2 ** 62)).cast("bigint")))
          .withColumn("_carry_v", value))
     sort = [F.col(time_col)] + [F.col(c) for c in order]
     end = Window.currentRow if inclusive else -1
@@ -51,12 +54,12 @@ def carry_last(df: DataFrame, keys: list[str], time_col: str, order: list[str],
     summary = summary.select(
         *keys, bucket,
         F.last(F.col("_carry_last.v"), ignorenulls=True).over(earlier).alias("_carry_prev"))
-    # Null-safe on keys and bucket, so null keys and null times behave as in
-    # one window over the key: nulls sort first and form their own group.
     summary = summary.select(*[F.col(c).alias(f"_carry_k{i}") for i, c in enumerate(keys)],
                              F.col(bucket).alias("_carry_kb"), "_carry_prev")
-    on = [d[c].eqNullSafe(summary[f"_carry_k{i}"]) for i, c in enumerate(keys)]
-    on.append(d[bucket].eqNullSafe(summary["_carry_kb"]))
+    # A null-safe join can't keep the partitioning of the window pass; a plain one does.
+    on = [d[c].eqNullSafe(summary[f"_carry_k{i}"]) if null_keys else d[c] == summary[f"_carry_k{i}"]
+          for i, c in enumerate(keys)]
+    on.append(d[bucket] == summary["_carry_kb"])
     return (d.join(summary, on, "left")
             .withColumn(out, F.coalesce(F.col("_carry_in"), F.col("_carry_prev")))
             .drop(bucket, "_carry_v", "_carry_in", "_carry_prev", "_carry_kb",

@@ -6,9 +6,8 @@ plus the user's fatigue state -- and everything else is row-local: the
 surface check, the fatigue penalty of every stored candidate at the
 request's time, the surface affinity and the winner.
 
-Plan: one exchange per side of the join on ``user_id``.  A very active
-account skews that join; adaptive execution splits the skewed partition of
-the request side and replicates the single stored row it needs.
+Plan: one exchange per side of the join on ``user_id``.  Requests of a very
+active account are dealt into shares, each with its copy of the stored record.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.sqltext import dbl, text
 from pickwise.operators.fatigue import CONVERTED_PENALTY, penalty_sql, state_by_user
+from pickwise.operators.spread import join_spread
 from pickwise.rules import DEFAULT_CREATIVE, DEFAULT_MAX_IMPRESSIONS, SURFACES, RuleSet
 
 BAD_REQUEST = "BAD_REQUEST"
@@ -162,14 +162,17 @@ def respond(df: DataFrame, rules: RuleSet) -> DataFrame:
         f"CASE WHEN {ok} THEN computed_at END AS computed_at")
 
 
+def with_winner(requests: DataFrame, store: DataFrame, fatigue_state: DataFrame, rules: RuleSet,
+                strict: bool = False) -> DataFrame:
+    """Distinct requests with their stored record, its scored candidates and the winner."""
+    joined = join_spread(validate_requests(distinct_requests(requests)),
+                         store_with_state(store, fatigue_state), "user_id", "request_id")
+    # Only valid requests look their user up; the others keep no candidates.
+    joined = joined.withColumn("candidates", F.expr("CASE WHEN status = 'VALID' THEN candidates END"))
+    return pick_winner(score_surface(joined, rules), strict)
+
+
 def serve(requests: DataFrame, store: DataFrame, fatigue_state: DataFrame, rules: RuleSet,
           strict: bool = False) -> DataFrame:
     """One response per distinct request, errors included, against a fixed fatigue snapshot."""
-    reqs = validate_requests(distinct_requests(requests))
-    users = store_with_state(store, fatigue_state)
-    joined = reqs.join(users, "user_id", "left")
-    # Only valid requests look their user up; the others keep no candidates.
-    joined = joined.withColumn("candidates", F.expr(
-        f"CASE WHEN status = 'VALID' THEN candidates END"))
-    return respond(pick_winner(score_surface(joined, rules), strict), rules)
-
+    return respond(with_winner(requests, store, fatigue_state, rules, strict), rules)

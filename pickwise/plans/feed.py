@@ -1,13 +1,14 @@
 """Jobs over the feature feed and the stored results: CSV drops, incremental
 scoring, refreshing the serving store, and the rule-table check.
 
-Each public query takes ``(spark, folder)`` and returns a lazy DataFrame;
-the ``run_*`` functions are the batch jobs that also write their outputs.
+Each public query takes ``(spark, folder)`` and returns a DataFrame.  Jobs whose
+results are kept write them to a new folder and return what they wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from pickwise.operators.ranking import nest, rank_candidates
 from pickwise.operators.scoring import ScoringParams, score_candidates
 from pickwise.plans.batch import AS_OF
 from pickwise.plans.serving import serving_store_load
-from pickwise.rules import require_valid_rules, scorecard_violations
+from pickwise.rules import scorecard_violations
+from pickwise.session import new_work_dir
 from pickwise.sources import feature_csv as csv
-from pickwise.sources.store import write_jsonl, write_table
+from pickwise.sources.store import write_records, write_table
 from pickwise.sources.tables import read_rules, read_table
 
 DEFAULT_MARK = "2026-04-03"
@@ -57,47 +59,50 @@ def _recommend(users: DataFrame, spark: SparkSession, folder: str, as_of: str =
                          nest(F.col("ranked")).alias("candidates"), *carry)
 
 
-def csv_batch_recommendation(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    """Read a CSV drop, type it, score every user: one explained top five per user."""
-    scanned = csv.scan_lines(_lines(spark, folder))
-    return _recommend(csv.users_from_lines(scanned), spark, folder, as_of)
-
+def csv_batch_recommendation(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                             out: str | None = None) -> DataFrame:
+    """Read a CSV drop, type it, score every user: one explained top five per user.
 
-def run_csv_batch(spark: SparkSession, folder: str, lines: DataFrame, out: str,
-                  set_aside: str | None = None, as_of: str = AS_OF) -> str:
-    """The nightly CSV job: validate the rules, score, write JSON lines to ``out``.
-
-    ``out`` is replaced.  Lines without a customer id go to ``set_aside``
-    when given.  Fails before scoring when the rule tables are invalid.
+    The rules are checked first.  One JSON line per user goes to
+    ``<out>/records``, lines without a customer id to ``<out>/set_aside``;
+    ``out`` is a new folder below the checkpoint folder unless given.
     """
-    require_valid_rules(read_table(spark, folder, "scorecard_signals"),
-                        read_table(spark, folder, "product_policies"))
-    scanned = csv.scan_lines(lines)
-    if set_aside:
-        write_table(csv.lines_without_customer(scanned), set_aside)
+    out = out or new_work_dir(spark, "csv-batch")
+    scanned = csv.scan_lines(_lines(spark, folder))
     records = _recommend(csv.users_from_lines(scanned), spark, folder, as_of)
-    return write_jsonl(records, out)
+    write_table(csv.lines_without_customer(scanned), f"{out}/set_aside")
+    return write_records(records, f"{out}/records")
 
 
-def _mark_value(mark: str | dt.date) -> str:
-    return str(mark)
+def _scored_after(spark: SparkSession, folder: str, mark: str, as_of: str) -> tuple[DataFrame, dt.date | None]:
+    """Results of customers with feature rows after ``mark``, and the greatest date among those rows.
 
-
-def incremental_scoring_run(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK,
-                            as_of: str = AS_OF) -> DataFrame:
-    """Score only customers with feature rows after ``mark``; carry the new mark.
-
-    The scan filter on ``date_processed`` reaches the Parquet reader (and
-    prunes partitions when the table is partitioned by that column).  The
-    new mark is the greatest date read, one scalar aggregate.
+    The filter on ``date_processed`` reaches the Parquet reader (and prunes
+    partitions when the table is partitioned by that column).
     """
     feats = read_table(spark, folder, "user_features") \
-        .where(F.col("date_processed") > F.lit(_mark_value(mark)).cast("date"))
+        .where(F.col("date_processed") > F.lit(mark).cast("date"))
     new_mark = feats.agg(F.max("date_processed")).first()[0]
-    users = clean_typed(latest_snapshot(feats))
-    out = _recommend(users, spark, folder, as_of)
+    out = _recommend(clean_typed(latest_snapshot(feats)), spark, folder, as_of)
     return out.select("user_id", "health_tier", "candidates", "computed_at",
-                      F.lit(new_mark).cast("date").alias("new_mark"))
+                      F.lit(new_mark).cast("date").alias("new_mark")), new_mark
+
+
+def incremental_scoring_run(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                            out: str | None = None, mark: str | None = None) -> DataFrame:
+    """Score only customers with feature rows after the stored mark, then advance it.
+
+    ``out`` keeps the results and marks of all runs; it is a new folder below
+    the checkpoint folder unless given.  The mark is written only after the
+    results, so a run that stops midway leaves the old mark and a rerun scores
+    the same rows.  ``mark`` replaces the stored mark.
+    """
+    out = out or new_work_dir(spark, "incremental")
+    scored, new_mark = _scored_after(spark, folder, mark or read_mark(spark, f"{out}/marks"), as_of)
+    written = write_table(scored, f"{out}/results/run-{uuid4().hex}")
+    if new_mark is not None:
+        spark.createDataFrame([(new_mark,)], "mark date").write.mode("append").parquet(f"{out}/marks")
+    return written
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: str = DEFAULT_MARK) -> str:
@@ -111,40 +116,22 @@ def read_mark(spark: SparkSession, mark_path: str, default: str = DEFAULT_MARK)
     return str(row[0]) if row and row[0] is not None else default
 
 
-def run_incremental(spark: SparkSession, folder: str, out_root: str, mark_path: str,
-                    as_of: str = AS_OF) -> str | None:
-    """One incremental run: score rows after the stored mark, write, then advance the mark.
-
-    The results go to a folder named after the new mark; the mark is
-    appended only after that write succeeds, so a run that stops midway
-    leaves the old mark and a rerun recomputes the same rows.
-    """
-    mark = read_mark(spark, mark_path)
-    result = incremental_scoring_run(spark, folder, mark, as_of)
-    new_mark = result.select("new_mark").first()
-    if new_mark is None:
-        return None
-    target = f"{out_root}/mark={new_mark[0]}"
-    result.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(new_mark[0],)], "mark date").write.mode("append").parquet(mark_path)
-    return target
-
-
-def store_refresh_keep_fatigue(spark: SparkSession, folder: str,
-                               mark: str = DEFAULT_MARK) -> DataFrame:
+def store_refresh_keep_fatigue(spark: SparkSession, folder: str, mark: str = DEFAULT_MARK,
+                               out: str | None = None) -> DataFrame:
     """Merge a new scoring run into the store, keeping every user's fatigue.
 
     Rescored users take the new tier, candidates and time; everyone else
     keeps the stored values; fatigue always comes from the old record.  One
-    full outer join on user_id.
+    full outer join on user_id.  The merged store is a new snapshot of JSON
+    lines in ``out``, a new folder below the checkpoint folder unless given.
     """
     old = serving_store_load(spark, folder).alias("o")
-    new = incremental_scoring_run(spark, folder, mark).alias("n")
+    new = _scored_after(spark, folder, mark, AS_OF)[0].alias("n")
     j = old.join(new, F.col("o.user_id") == F.col("n.user_id"), "full_outer")
     refreshed = F.col("n.user_id").isNotNull()
     empty_fatigue = F.expr("CAST(array() AS array<struct<product:string,shown_count:int,"
                            "shown_at:string,converted:boolean>>)")
-    return j.select(
+    merged = j.select(
         F.coalesce("n.user_id", "o.user_id").alias("user_id"),
         F.when(refreshed, F.col("n.health_tier")).otherwise(F.col("o.health_tier"))
         .alias("health_tier"),
@@ -154,12 +141,7 @@ def store_refresh_keep_fatigue(spark: SparkSession, folder: str,
         .alias("candidates"),
         F.coalesce(F.col("o.fatigue"), empty_fatigue).alias("fatigue"),
         refreshed.alias("refreshed"))
-
-
-def run_store_refresh(spark: SparkSession, folder: str, out: str,
-                      mark: str = DEFAULT_MARK) -> str:
-    """Write the merged store as a new snapshot folder (JSON lines)."""
-    return write_jsonl(store_refresh_keep_fatigue(spark, folder, mark).drop("refreshed"), out)
+    return write_records(merged, out or new_work_dir(spark, "store"))
 
 
 def scorecard_validation(spark: SparkSession, folder: str) -> DataFrame:

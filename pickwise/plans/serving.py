@@ -1,7 +1,8 @@
 """Serving-side jobs: the serving store, request answering, impressions and fatigue.
 
-Every public function takes ``(spark, folder)`` and returns a lazy DataFrame
-over the folder's tables.
+Every public function takes ``(spark, folder)`` and returns a DataFrame over the
+folder's tables.  Jobs whose results are kept (snapshots, quarantine tables)
+write them to a new folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.collections import elements
-from pickwise.functions.parsing import ISO_INSTANT_TEXT, utc_day
+from pickwise.functions.parsing import ISO_INSTANT_TEXT, iso_instant_text, utc_day
 from pickwise.functions.sqltext import text
 from pickwise.operators import serving as sv
-from pickwise.operators.fatigue import compact_state, fold_impressions, known_products
+from pickwise.operators.fatigue import compact_state, count_impressions, fold_impressions, known_products
+from pickwise.operators.feedback import serve_with_feedback
 from pickwise.operators.ordered import carry_last, gap_sessions
 from pickwise.operators.spread import join_spread
 from pickwise.plans.batch import ranked
-from pickwise.rules import PRODUCTS, SURFACES
+from pickwise.rules import PRODUCTS, SURFACES, RuleSet
+from pickwise.session import new_work_dir
+from pickwise.sources.store import write_records, write_table
 from pickwise.sources.tables import read_rules, read_table
 
 ALL_SURFACES_AT = "2026-04-08T00:00:00Z"
@@ -92,25 +96,24 @@ def request_lookup(spark: SparkSession, folder: str) -> DataFrame:
                         "computed_at")
 
 
-def _served(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def _serving_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, RuleSet]:
+    return (_requests(spark, folder), serving_store_load(spark, folder),
+            read_table(spark, folder, "fatigue_state"), read_rules(spark, folder))
+
+
+def _served(spark: SparkSession, folder: str) -> DataFrame:
     """Requests joined with the store and fatigue, scored, with the winner chosen."""
-    rules = read_rules(spark, folder)
-    reqs = sv.validate_requests(sv.distinct_requests(_requests(spark, folder)))
-    store = sv.store_with_state(serving_store_load(spark, folder),
-                                read_table(spark, folder, "fatigue_state"))
-    j = join_spread(reqs, store, "user_id", "request_id").withColumn(
-        "candidates", F.expr("CASE WHEN status = 'VALID' THEN candidates END"))
-    return sv.pick_winner(sv.score_surface(j, rules), strict)
+    return sv.with_winner(*_serving_inputs(spark, folder))
 
 
 def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One response or error per distinct request, against the fatigue snapshot."""
-    return sv.respond(_served(spark, folder), read_rules(spark, folder))
+    return sv.serve(*_serving_inputs(spark, folder))
 
 
 def serve_requests_strict(spark: SparkSession, folder: str) -> DataFrame:
     """As serve_requests, but converted products are never served."""
-    return sv.respond(_served(spark, folder, strict=True), read_rules(spark, folder))
+    return sv.serve(*_serving_inputs(spark, folder), strict=True)
 
 
 def surface_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +216,8 @@ def request_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) ->
             .drop("_sid"))
 
 
-def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """For each request, the stored record version current at the request's time.
+def _requests_with_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests with the stored record version current at their time: request_id, user_id, ts, line_no, computed_at.
 
     An as-of join without pairing every request with every version: record
     versions and requests of a user are merged into one time-ordered list
@@ -235,20 +238,23 @@ def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("struct<line_no:bigint,computed_at:string>").alias("rec"),
         F.col("request_id").alias("ord"))
     merged = carry_last(rec_rows.unionByName(req_rows), ["user_id"], "t", ["kind", "ord"],
-                        F.col("rec"), "cur")
+                        F.col("rec"), "cur", null_keys=False)
     return merged.where(F.col("kind") == 1).select(
-        "request_id", "user_id", F.col("cur.line_no").alias("line_no"),
+        "request_id", "user_id", F.col("t").alias("ts"), F.col("cur.line_no").alias("line_no"),
         F.col("cur.computed_at").alias("computed_at"))
 
 
+def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request, the stored record version current at the request's time."""
+    return _requests_with_version(spark, folder).drop("ts")
+
+
 def record_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """How old stored results are when requests are answered, per UTC day."""
-    a = request_record_asof(spark, folder)
-    ts = sv.distinct_requests(_requests(spark, folder)).select("request_id", "ts")
-    j = a.join(ts, "request_id")
+    versions = _requests_with_version(spark, folder)
     age = ((F.unix_micros("ts") - F.unix_micros(F.expr(iso_instant_sql("computed_at"))))
            / F.lit(3_600_000_000.0))
-    rows = j.select(utc_day(F.col("ts")).alias("day"), F.col("line_no").isNotNull().alias("m"),
+    rows = versions.select(utc_day(F.col("ts")).alias("day"), F.col("line_no").isNotNull().alias("m"),
                     age.alias("age"))
     return rows.groupBy("day").agg(
         F.count_if("m").alias("requests"),
@@ -261,20 +267,39 @@ def record_staleness(spark: SparkSession, folder: str) -> DataFrame:
 # Impressions and fatigue
 
 
-def clean_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated impressions, each marked valid or quarantined with its reason."""
+def _marked_impressions(spark: SparkSession, folder: str) -> DataFrame:
     imp = read_table(spark, folder, "impressions").dropDuplicates(["impression_id"])
     known_users = serving_store_load(spark, folder).select(
         "user_id", F.lit(True).alias("_known"))
-    j = imp.join(known_users, "user_id", "left")
+    j = join_spread(imp, known_users, "user_id", "impression_id")
     reason = (f"CASE WHEN product IS NULL OR product NOT IN ({PRODUCT_LIST}) THEN 'UNKNOWN_PRODUCT' "
               f"WHEN _known IS NULL THEN 'UNKNOWN_USER' END")
     return j.selectExpr("impression_id", "request_id", "user_id", "product", "surface", "ts",
                         f"({reason}) IS NULL AS valid", f"{reason} AS reason")
 
 
+def clean_impressions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Deduplicated impressions, each marked valid or quarantined with its reason.
+
+    Written once to ``out`` (a new folder below the checkpoint folder unless
+    given), split by ``valid``: the subfolder ``valid=false`` is the quarantine table.
+    """
+    return write_table(_marked_impressions(spark, folder), out or new_work_dir(spark, "impressions"), by=("valid",))
+
+
 def _valid_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_impressions(spark, folder).where("valid")
+    return _marked_impressions(spark, folder).where("valid")
+
+
+def _counted_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid impressions per user and product: their number and the latest time.
+
+    They are counted before users are looked up in the store, so a very active
+    account has at most one row per product in that join.
+    """
+    imp = known_products(read_table(spark, folder, "impressions").dropDuplicates(["impression_id"]))
+    known_users = serving_store_load(spark, folder).select("user_id")
+    return count_impressions(imp).join(known_users, "user_id", "left_semi")
 
 
 def impressions_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,13 +349,17 @@ def fatigue_rebuild_from_impressions(spark: SparkSession, folder: str) -> DataFr
     empty = spark.createDataFrame(
         [], "user_id string, product string, shown_count int, shown_at timestamp, "
             "converted boolean")
-    return fold_impressions(empty, _valid_impressions(spark, folder))
+    return fold_impressions(empty, _counted_impressions(spark, folder))
 
 
-def impression_fatigue_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The compacted fatigue state with a batch of valid impressions folded in."""
+def impression_fatigue_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The compacted fatigue state with a batch of valid impressions folded in.
+
+    Written as a new snapshot to ``out``, a new folder below the checkpoint folder unless given.
+    """
     start = compact_state(read_table(spark, folder, "fatigue_state"))
-    return fold_impressions(start, _valid_impressions(spark, folder))
+    updated = fold_impressions(start, _counted_impressions(spark, folder))
+    return write_table(updated, out or new_work_dir(spark, "fatigue"))
 
 
 def fatigue_saturation(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,8 +411,12 @@ def impressions_without_request(spark: SparkSession, folder: str) -> DataFrame:
 # Store quality and refresh
 
 
-def stored_record_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving-store lines that break the record rules, with every problem named."""
+def stored_record_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Serving-store lines that break the record rules, with every problem named.
+
+    They are written to ``out``, the quarantine table: a new folder below the
+    checkpoint folder unless given.
+    """
     rules = read_rules(spark, folder)
     credit = ", ".join(text(p) for p in rules.credit_products()) or "''"
     recs = read_table(spark, folder, "reco_records")
@@ -401,14 +434,12 @@ def stored_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     ]
     problems = "array_compact(array(" + ", ".join(
         f"CASE WHEN {cond} THEN '{code}' END" for code, cond in checks) + "))"
-    return (recs.selectExpr("line_no", "user_id", f"{problems} AS problems")
-            .where("size(problems) > 0"))
+    flagged = recs.selectExpr("line_no", "user_id", f"{problems} AS problems").where("size(problems) > 0")
+    return write_table(flagged, out or new_work_dir(spark, "quarantined-records"))
 
 
 def fatigue_snapshot_rows(store: DataFrame, fatigue_state: DataFrame) -> DataFrame:
     """Store rows with ``fatigue`` replaced by the user's compacted state, sorted by product."""
-    from pickwise.functions.parsing import iso_instant_text
-
     c = compact_state(fatigue_state)
     lists = (c.select("user_id", F.struct(
         "product", "shown_count", iso_instant_text(F.col("shown_at")).alias("shown_at"),
@@ -419,10 +450,13 @@ def fatigue_snapshot_rows(store: DataFrame, fatigue_state: DataFrame) -> DataFra
                         f"coalesce(fat, {sv.EMPTY_FATIGUE}) AS fatigue"))
 
 
-def fatigue_snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving store with each user's current compacted fatigue attached."""
-    return fatigue_snapshot_rows(serving_store_load(spark, folder),
-                                 read_table(spark, folder, "fatigue_state"))
+def fatigue_snapshot_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The serving store with each user's current compacted fatigue attached.
+
+    Written as JSON lines to ``out``, a new folder below the checkpoint folder unless given.
+    """
+    rows = fatigue_snapshot_rows(serving_store_load(spark, folder), read_table(spark, folder, "fatigue_state"))
+    return write_records(rows, out or new_work_dir(spark, "store"))
 
 
 def top1_change_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,36 +470,16 @@ def top1_change_report(spark: SparkSession, folder: str) -> DataFrame:
                     (~F.col("old_product").eqNullSafe(F.col("new_product"))).alias("changed"))
 
 
+def serve_requests_with_feedback(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each user's requests served in time order, each answer fatiguing the next.
 
-def serve_requests_with_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's requests served in time order, each answer fatiguing the next."""
-    from pickwise.operators.feedback import serve_with_feedback
-
-    responses, _ = serve_with_feedback(
-        _requests(spark, folder), serving_store_load(spark, folder),
-        read_table(spark, folder, "fatigue_state"), read_rules(spark, folder))
-    return responses
-
-
-def run_serve_with_feedback(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
-    """The feedback job: write the responses, then the final fatigue state.
-
-    Responses go to ``<out_root>/responses``; the final state (starting
-    state plus every success) to ``<out_root>/fatigue_state``, both new
-    folders.  The state is derived from the written responses, so the fold
-    runs once.
+    Responses go to ``<out>/responses`` and the fatigue state after all of them
+    to ``<out>/fatigue_state``; ``out`` is a new folder below the checkpoint
+    folder unless given.  The state is derived from the written responses.
     """
-    from pickwise.operators.feedback import serve_with_feedback
-
-    responses, served = serve_with_feedback(
-        _requests(spark, folder), serving_store_load(spark, folder),
-        read_table(spark, folder, "fatigue_state"), read_rules(spark, folder))
-    resp_path = f"{out_root}/responses"
-    served_path = f"{out_root}/served"
-    served.write.mode("errorifexists").parquet(served_path)
-    responses.write.mode("errorifexists").parquet(resp_path)
-    start = compact_state(read_table(spark, folder, "fatigue_state"))
-    state_path = f"{out_root}/fatigue_state"
-    fold_impressions(start, spark.read.parquet(served_path)) \
-        .write.mode("errorifexists").parquet(state_path)
-    return {"responses": resp_path, "fatigue_state": state_path}
+    out = out or new_work_dir(spark, "feedback")
+    requests, store, state, rules = _serving_inputs(spark, folder)
+    responses = write_table(serve_with_feedback(requests, store, state, rules), f"{out}/responses")
+    served = count_impressions(responses.where("error IS NULL"))
+    write_table(fold_impressions(compact_state(state), served), f"{out}/fatigue_state")
+    return responses.drop("ts")

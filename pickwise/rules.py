@@ -122,105 +122,6 @@ class RuleSet:
         return max(int(p.max_impressions), 1)
 
 
-# The shipped scorecards: (product, signal, input, kind, min, max, weight),
-# in scorecard order within each product.  Inputs name feature columns or the
-# derived signals of pickwise.functions.signals.
-DEFAULT_SIGNALS = (
-    ("UPI_ACTIVATION", "account_linkability", "has_account", "binary", None, None, 40.0),
-    ("UPI_ACTIVATION", "digital_savviness", "digital_savviness", "numeric", 0.0, 10.0, 30.0),
-    ("UPI_ACTIVATION", "net_banking_enabled", "net_banking_flag", "binary", None, None, 20.0),
-    ("UPI_ACTIVATION", "finance_app_recency", "recency_apps_genre_finance", "inverted", 0.0, 180.0, 10.0),
-    ("PERSONAL_LOAN", "income_level", "calculated_income_amount_v4", "numeric", 20000.0, 150000.0, 25.0),
-    ("PERSONAL_LOAN", "credit_seeking_intent", "cnt_loan_applications_c30", "numeric", 0.0, 5.0, 25.0),
-    ("PERSONAL_LOAN", "repayment_cleanliness", "clean_loan_history", "binary", None, None, 20.0),
-    ("PERSONAL_LOAN", "debt_headroom", "dti_ratio", "inverted", 0.0, 1.0, 20.0),
-    ("PERSONAL_LOAN", "account_vintage", "acc0_vintage", "numeric", 0.0, 730.0, 10.0),
-    ("UNSECURED_CARD", "income", "calculated_income_amount_v4", "numeric", 25000.0, 200000.0, 30.0),
-    ("UNSECURED_CARD", "clean_credit_history", "clean_card_history", "binary", None, None, 25.0),
-    ("UNSECURED_CARD", "rupay_upgrade_opportunity", "rupay_upgrade", "binary", None, None, 20.0),
-    ("UNSECURED_CARD", "cc_application_intent", "cnt_cc_applications_c30", "numeric", 0.0, 3.0, 15.0),
-    ("UNSECURED_CARD", "upi_spend_willingness", "amt_total_debits_upi_3m", "numeric", 0.0, 300000.0, 10.0),
-    ("SECURED_CARD", "fd_collateral_quality", "amt_fd_accounts_c180", "numeric", 0.0, 500000.0, 30.0),
-    ("SECURED_CARD", "income", "calculated_income_amount_v4", "numeric", 15000.0, 100000.0, 25.0),
-    ("SECURED_CARD", "clean_history", "clean_secured_history", "binary", None, None, 25.0),
-    ("SECURED_CARD", "digital_savviness", "digital_savviness", "numeric", 0.0, 10.0, 20.0),
-    ("CC_BILL_PAYMENT", "bill_urgency_days", "days_since_cc_bill", "numeric", 20.0, 30.0, 40.0),
-    ("CC_BILL_PAYMENT", "bill_amount", "cc_bill_m0", "numeric", 0.0, 100000.0, 35.0),
-    ("CC_BILL_PAYMENT", "upi_active", "upi_user_flag", "binary", None, None, 15.0),
-    ("CC_BILL_PAYMENT", "cc_utilisation", "cc_utilisation", "numeric", 0.0, 1.0, 10.0),
-    ("RENT_PAYMENT", "recurring_debit_size", "acc0_amt_debits_p30", "numeric", 5000.0, 50000.0, 40.0),
-    ("RENT_PAYMENT", "income_level", "calculated_income_amount_v4", "numeric", 15000.0, 100000.0, 30.0),
-    ("RENT_PAYMENT", "upi_active", "upi_user_flag", "binary", None, None, 20.0),
-    ("RENT_PAYMENT", "digital_savviness", "digital_savviness", "numeric", 0.0, 10.0, 10.0),
-    ("BILL_PAYMENTS", "bill_urgency", "bill_urgency", "numeric", 0.0, 60.0, 40.0),
-    ("BILL_PAYMENTS", "active_bill_types_count", "active_bill_types", "numeric", 1.0, 5.0, 30.0),
-    ("BILL_PAYMENTS", "upi_active", "upi_user_flag", "binary", None, None, 20.0),
-    ("BILL_PAYMENTS", "avg_postpaid_bill", "avg_postpaid_bill_3m", "numeric", 0.0, 5000.0, 10.0),
-    ("RECHARGES", "recharge_frequency", "recharge_count_3m", "numeric", 0.0, 9.0, 40.0),
-    ("RECHARGES", "avg_recharge_amount", "recharge_avg_3m", "numeric", 0.0, 500.0, 30.0),
-    ("RECHARGES", "upi_active", "upi_user_flag", "binary", None, None, 30.0),
-    ("REFERRALS", "digital_savviness", "digital_savviness", "numeric", 5.0, 10.0, 35.0),
-    ("REFERRALS", "upi_activity", "cnt_total_txn_upi_3m", "numeric", 0.0, 100.0, 30.0),
-    ("REFERRALS", "multi_platform_usage", "payment_app_count", "numeric", 0.0, 3.0, 20.0),
-    ("REFERRALS", "finance_app_vintage", "vintage_apps_genre_finance", "numeric", 0.0, 365.0, 15.0),
-    ("FIXED_DEPOSIT", "average_balance", "total_avg_bal_30", "numeric", 10000.0, 500000.0, 35.0),
-    ("FIXED_DEPOSIT", "monthly_surplus", "surplus_cash", "numeric", 0.0, 100000.0, 25.0),
-    ("FIXED_DEPOSIT", "income_stability", "income_confidence", "binary", None, None, 15.0),
-    ("FIXED_DEPOSIT", "salary_consistency", "salary_regular", "binary", None, None, 15.0),
-    ("FIXED_DEPOSIT", "investment_propensity", "fps_investment_v1_probability", "numeric", 0.0, 1.0, 10.0),
-    ("FLIGHTS", "income", "calculated_income_amount_v4", "numeric", 50000.0, 300000.0, 40.0),
-    ("FLIGHTS", "avg_balance", "total_avg_bal_30", "numeric", 50000.0, 500000.0, 30.0),
-    ("FLIGHTS", "digital_savviness", "digital_savviness", "numeric", 6.0, 10.0, 30.0),
-)
-
-# The shipped policies: (product, priority, max_impressions, NEUTRAL
-# adjustment, STRESSED adjustment, is_credit, creative variant).
-DEFAULT_POLICIES = (
-    ("UPI_ACTIVATION", 1.0, 5, "0", "0", False, "upi_v1"),
-    ("PERSONAL_LOAN", 0.95, 3, "-10", "BLOCKED", True, "loan_v1"),
-    ("UNSECURED_CARD", 0.90, 3, "-10", "BLOCKED", True, "card_unsecured_v1"),
-    ("SECURED_CARD", 0.85, 3, "-5", "BLOCKED", True, "card_secured_v1"),
-    ("CC_BILL_PAYMENT", 0.75, 4, "-5", "BLOCKED", True, "cc_bill_v1"),
-    ("RENT_PAYMENT", 0.65, 4, "0", "0", False, "rent_v1"),
-    ("BILL_PAYMENTS", 0.60, 5, "0", "+10", False, "bill_v1"),
-    ("RECHARGES", 0.55, 6, "0", "0", False, "recharge_v1"),
-    ("REFERRALS", 0.50, 4, "0", "0", False, "referral_v1"),
-    ("FIXED_DEPOSIT", 0.40, 4, "+5", "+15", False, "fd_v1"),
-    ("FLIGHTS", 0.30, 5, "0", "0", False, "flights_v1"),
-)
-
-# The shipped surface affinities per product, in SURFACES order:
-# HOME_BANNER, HOME_BOTTOMSHEET, POST_UPI, CASHBACK_REDEEMED, REWARDS_HISTORY.
-DEFAULT_AFFINITIES = {
-    "UPI_ACTIVATION": (1.0, 1.0, 0.5, 0.5, 0.5),
-    "PERSONAL_LOAN": (0.8, 1.0, 0.4, 0.7, 0.6),
-    "UNSECURED_CARD": (0.9, 1.0, 0.9, 1.0, 1.0),
-    "SECURED_CARD": (0.8, 1.0, 0.8, 0.9, 0.9),
-    "CC_BILL_PAYMENT": (0.9, 1.0, 0.5, 0.6, 0.7),
-    "RENT_PAYMENT": (0.9, 1.0, 0.5, 0.7, 0.5),
-    "BILL_PAYMENTS": (0.8, 0.9, 0.7, 0.6, 0.6),
-    "RECHARGES": (0.7, 0.8, 0.8, 0.5, 0.5),
-    "REFERRALS": (0.6, 0.8, 0.8, 0.9, 0.9),
-    "FIXED_DEPOSIT": (0.8, 0.9, 0.7, 0.9, 0.8),
-    "FLIGHTS": (0.5, 0.7, 0.3, 0.8, 0.8),
-}
-
-
-def default_rules() -> RuleSet:
-    """The shipped rule set, as plain Python values."""
-    positions: dict[str, int] = {}
-    signals = []
-    for product, name, inp, kind, lo, hi, weight in DEFAULT_SIGNALS:
-        positions[product] = positions.get(product, 0) + 1
-        signals.append(Signal(product, positions[product], name, inp, kind, lo, hi, weight))
-    policies = tuple(
-        Policy(product, prio, cap, neutral, stressed, credit, creative,
-               tuple(zip(SURFACES, DEFAULT_AFFINITIES[product])))
-        for product, prio, cap, neutral, stressed, credit, creative in DEFAULT_POLICIES
-    )
-    return RuleSet(policies, tuple(signals))
-
-
 SIGNALS_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("position", T.IntegerType()),
@@ -247,17 +148,6 @@ POLICIES_SCHEMA = T.StructType([
 ])
 
 
-def rules_to_frames(spark: SparkSession, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
-    """The rule set as the two rule tables (for tests and for writing it out)."""
-    sig_rows = [(s.product, s.position, s.name, s.input, s.kind, s.min_value, s.max_value,
-                 s.weight) for s in rules.signals]
-    pol_rows = [(p.product, p.priority, p.max_impressions, p.neutral_adjustment,
-                 p.stressed_adjustment, p.is_credit, p.creative_variant,
-                 [(s, a) for s, a in p.affinities]) for p in rules.policies]
-    return (spark.createDataFrame(sig_rows, SIGNALS_SCHEMA),
-            spark.createDataFrame(pol_rows, POLICIES_SCHEMA))
-
-
 def load_rules(signals: DataFrame, policies: DataFrame) -> RuleSet:
     """Read the two rule tables into a RuleSet.
 

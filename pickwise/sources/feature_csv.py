@@ -1,7 +1,6 @@
 """The feature feed as a CSV drop: positional, unquoted, comma-separated lines.
 
-Lines arrive either as a table of ``(line_id, file_name, line)`` or as text
-files.  A line is data unless it is blank after trimming or starts with the
+Lines arrive as a table of ``(line_id, file_name, line)``.  A line is data unless it is blank after trimming or starts with the
 header's first name ``customer_id`` (exact case, so a repeated header is
 dropped wherever it occurs).  Fields are split on every comma with no
 quoting; field i is header column i.  Typing never rejects a line: text
@@ -10,7 +9,7 @@ that does not parse becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.features import AFFORDABILITY_SCALE, FEATURE_FIELDS
@@ -22,13 +21,6 @@ HEADER_PREFIX = "customer_id"
 EDGE = r"^[\\x{0000}-\\x{0020}]+|[\\x{0000}-\\x{0020}]+$"
 
 
-def read_feature_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as ``(line_id, file_name, line)``; line_id keeps file order."""
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.input_file_name().alias("file_name"), F.col("value").alias("line")))
-
-
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Data lines as ``line_id, file_name, n_fields, fields`` (exactly 69 entries)."""
     data = lines.where(

@@ -6,6 +6,7 @@ import pytest
 
 from pickwise.functions.features import FEATURE_FIELDS, SPARK_TYPES
 from pickwise.session import build_session
+from pickwise.sources.tables import read_rules
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def rules(spark, data_dir):
+    return read_rules(spark, f"{data_dir}/sf0.001")
+
+
 FEATURE_SCHEMA = ", ".join(f"{n} {SPARK_TYPES[t]}" for n, t in FEATURE_FIELDS) + \
     ", date_processed date, loaded_at timestamp"
 

@@ -11,7 +11,6 @@ from pickwise.functions.features import clean_typed, with_health
 from pickwise.functions.collections import elements
 from pickwise.operators.ranking import rank_candidates, ranked_rows
 from pickwise.operators.scoring import ScoringParams, score_candidates
-from pickwise.rules import default_rules
 from tests.conftest import feature_rows
 
 
@@ -63,9 +62,9 @@ EXPECTED = [
 
 
 @pytest.fixture(scope="module")
-def ranked(spark):
+def ranked(spark, rules):
     users = with_health(clean_typed(feature_rows(spark, USERS)))
-    scored = score_candidates(users, default_rules(), ScoringParams(as_of="2026-04-08"))
+    scored = score_candidates(users, rules, ScoringParams(as_of="2026-04-08"))
     return rank_candidates(scored)
 
 
@@ -88,9 +87,9 @@ def test_top5_matches_hand_worked_scores(ranked):
         assert g[4] == pytest.approx(e[4], abs=1e-5)
 
 
-def test_cut_candidates_are_scored_but_not_ranked(spark):
+def test_cut_candidates_are_scored_but_not_ranked(spark, rules):
     users = with_health(clean_typed(feature_rows(spark, USERS)))
-    scored = score_candidates(users, default_rules(), ScoringParams(as_of="2026-04-08"))
+    scored = score_candidates(users, rules, ScoringParams(as_of="2026-04-08"))
     cands = {(r["user_id"], r["c"]["product"]): r["c"] for r in
              scored.select("user_id", F.explode(elements("cands")).alias("c")).collect()}
     card = cands[("u001", "UNSECURED_CARD")]

@@ -6,7 +6,6 @@ import pytest
 
 from pickwise.operators import serving as sv
 from pickwise.operators.feedback import serve_with_feedback
-from pickwise.rules import default_rules
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 4, 8, 12, 0, tzinfo=UTC)
@@ -53,14 +52,14 @@ def fatigue(spark):
     return spark.createDataFrame(rows, FATIGUE_SCHEMA)
 
 
-def serve_rows(spark, store, fatigue, requests, strict=False):
+def serve_rows(spark, rules, store, fatigue, requests, strict=False):
     reqs = spark.createDataFrame(requests, REQUEST_SCHEMA)
-    out = sv.serve(reqs, store, fatigue, default_rules(), strict=strict)
+    out = sv.serve(reqs, store, fatigue, rules, strict=strict)
     return {r["request_id"]: r for r in out.collect()}
 
 
-def test_errors_in_order(spark, store, fatigue):
-    got = serve_rows(spark, store, fatigue, [
+def test_errors_in_order(spark, rules, store, fatigue):
+    got = serve_rows(spark, rules, store, fatigue, [
         (1, None, "HOME_BANNER", T0),        # missing user
         (2, "u_pin", None, T0),              # missing surface
         (3, "u_pin", " HOME_BANNER", T0),    # white space is not trimmed
@@ -75,8 +74,8 @@ def test_errors_in_order(spark, store, fatigue):
     assert got[1]["product"] is None and got[1]["computed_at"] is None
 
 
-def test_pin_affinity_and_ties(spark, store, fatigue):
-    got = serve_rows(spark, store, fatigue, [
+def test_pin_affinity_and_ties(spark, rules, store, fatigue):
+    got = serve_rows(spark, rules, store, fatigue, [
         (1, "u_pin", "CASHBACK_REDEEMED", T0),
         (2, "u_aff", "HOME_BANNER", T0),
         (3, "u_aff", "POST_UPI", T0),
@@ -92,13 +91,13 @@ def test_pin_affinity_and_ties(spark, store, fatigue):
     assert got[4]["product"] == "RECHARGES"
 
 
-def test_feedback_fatigues_the_next_request(spark, store, fatigue):
+def test_feedback_fatigues_the_next_request(spark, rules, store, fatigue):
     # Four banner-sheet requests within a day: the loan pays 10, then 25, then 70 plus
     # the 20-point surcharge, so rent takes over on the fourth.
     reqs = spark.createDataFrame(
         [(i, "u_fat", "HOME_BOTTOMSHEET", T0 + dt.timedelta(minutes=10 * i)) for i in range(4)],
         REQUEST_SCHEMA)
-    responses, served = serve_with_feedback(reqs, store, fatigue, default_rules())
+    responses = serve_with_feedback(reqs, store, fatigue, rules)
     got = {r["request_id"]: r for r in responses.collect()}
     assert [got[i]["product"] for i in range(4)] == [
         "PERSONAL_LOAN", "PERSONAL_LOAN", "PERSONAL_LOAN", "RENT_PAYMENT"]
@@ -107,21 +106,21 @@ def test_feedback_fatigues_the_next_request(spark, store, fatigue):
     assert got[2]["final_score"] == pytest.approx(63.115385 - 45 * 0.15, abs=1e-6)
     assert got[3]["final_score"] == pytest.approx(51.916667, abs=1e-6)
     assert [got[i]["shown_count_after"] for i in range(4)] == [1, 2, 3, 1]
-    assert served.count() == 4
+    assert [got[i]["ts"] for i in range(4)] == [r["ts"] for r in reqs.orderBy("request_id").collect()]
 
 
-def test_converted_pinned_product_loses_pin(spark):
+def test_converted_pinned_product_loses_pin(spark, rules):
     store = spark.createDataFrame([
         ("u_conv", "HEALTHY", "2026-04-08T02:00:00.000Z",
          [cand("UPI_ACTIVATION", 40.0), cand("REFERRALS", 30.0)], [], 1)], STORE_SCHEMA)
     fatigue = spark.createDataFrame(
         [("u_conv", "UPI_ACTIVATION", 1, T0 - dt.timedelta(days=3), True)], FATIGUE_SCHEMA)
     reqs = [(1, "u_conv", "HOME_BANNER", T0)]
-    plain = serve_rows(spark, store, fatigue, reqs)
+    plain = serve_rows(spark, rules, store, fatigue, reqs)
     assert plain[1]["product"] == "REFERRALS"
     only_converted = spark.createDataFrame([
         ("u_conv", "HEALTHY", "2026-04-08T02:00:00.000Z", [cand("UPI_ACTIVATION", 40.0)], [], 1)],
         STORE_SCHEMA)
-    assert serve_rows(spark, only_converted, fatigue, reqs)[1]["product"] == "UPI_ACTIVATION"
-    strict = serve_rows(spark, only_converted, fatigue, reqs, strict=True)
+    assert serve_rows(spark, rules, only_converted, fatigue, reqs)[1]["product"] == "UPI_ACTIVATION"
+    strict = serve_rows(spark, rules, only_converted, fatigue, reqs, strict=True)
     assert strict[1]["error"] == "NO_RECOMMENDATION"
