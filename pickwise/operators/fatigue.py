@@ -102,12 +102,13 @@ def count_impressions(impressions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")))
 
 
-def fold_impressions(start: DataFrame, counts: DataFrame) -> DataFrame:
+def fold_impressions(start: DataFrame, counts: DataFrame, clear_converted: bool = True) -> DataFrame:
     """New fatigue state after a batch of counted impressions.
 
     ``start`` is compacted state; ``counts`` are those of the impressions that
     count (deduplicated, known product, known user).  Per pair: count plus
-    impressions, latest impression time, converted cleared by any impression.
+    impressions, latest impression time, converted cleared by any impression
+    unless ``clear_converted`` is off.
     Pairs without impressions are carried unchanged.
     """
     joined = start.join(counts, ["user_id", "product"], "full_outer")
@@ -117,5 +118,6 @@ def fold_impressions(start: DataFrame, counts: DataFrame) -> DataFrame:
         .alias("shown_count"),
         F.when(F.col("n").isNotNull(), F.col("last_ts")).otherwise(F.col("shown_at"))
         .alias("shown_at"),
-        F.when(F.col("n").isNotNull(), F.lit(False)).otherwise(F.col("converted"))
+        F.when(F.col("n").isNotNull() & F.lit(clear_converted), F.lit(False))
+        .otherwise(F.coalesce("converted", F.lit(False)))
         .alias("converted"))

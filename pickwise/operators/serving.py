@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.functions.collections import elements
 from pickwise.functions.sqltext import dbl, text
 from pickwise.operators.fatigue import CONVERTED_PENALTY, penalty_sql, state_by_user
 from pickwise.operators.spread import join_spread
@@ -162,6 +163,25 @@ def respond(df: DataFrame, rules: RuleSet) -> DataFrame:
         f"CASE WHEN {ok} THEN computed_at END AS computed_at")
 
 
+def diff_stores(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Candidates that differ between two stores, by user and product, with their ranks.
+
+    Both stores have one row per user, so one join brings a user's two short
+    lists together and they are compared inside the row.
+    """
+    def products(store: DataFrame, name: str) -> DataFrame:
+        return store.selectExpr("user_id", f"transform(candidates, c -> c.product) AS {name}")
+
+    both = products(old, "old").join(products(new, "new"), "user_id", "full_outer").selectExpr(
+        "user_id", "coalesce(old, array()) AS old", "coalesce(new, array()) AS new")
+    ranks = ("transform(filter(array_union(old, new), p -> p IS NOT NULL), p -> named_struct('product', p, "
+             "'old_rank', CAST(nullif(array_position(old, p), 0) AS INT), "
+             "'new_rank', CAST(nullif(array_position(new, p), 0) AS INT)))")
+    changed = both.select("user_id", F.inline(elements(F.expr(f"filter({ranks}, r -> NOT r.old_rank <=> r.new_rank)"))))
+    change = "CASE WHEN old_rank IS NULL THEN 'ADDED' WHEN new_rank IS NULL THEN 'DROPPED' ELSE 'MOVED' END"
+    return changed.selectExpr("user_id", "product", f"{change} AS change", "old_rank", "new_rank")
+
+
 def with_winner(requests: DataFrame, store: DataFrame, fatigue_state: DataFrame, rules: RuleSet,
                 strict: bool = False) -> DataFrame:
     """Distinct requests with their stored record, its scored candidates and the winner."""

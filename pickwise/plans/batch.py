@@ -120,14 +120,12 @@ def bill_subproduct(spark: SparkSession, folder: str) -> DataFrame:
             .select("user_id", F.col("b.t").alias("bill_type"), F.col("b.r").alias("recency_days")))
 
 
-def held_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Products a user already holds, inferred from the features (treated as converted)."""
-    u = latest_users(read_table(spark, folder, "user_features"))
-
+def _held() -> Column:
+    """The products that a user row shows as held, as an array."""
     def held(cond: Column, product: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(product))
 
-    held_list = F.array(
+    return F.array_compact(F.array(
         held((F.col("upi_user_flag") == 1) & (F.col("upi_recency") <= 30), "UPI_ACTIVATION"),
         held(F.coalesce(F.col("cnt_active_loan_accounts_m1") >= 1, F.lit(False))
              | F.col("loan_acc1").isNotNull(), "PERSONAL_LOAN"),
@@ -135,8 +133,13 @@ def held_products(spark: SparkSession, folder: str) -> DataFrame:
         held(F.col("cnt_cc_acc") >= 1, "SECURED_CARD"),
         held(F.coalesce(F.col("fd_flag") == 1, F.lit(False))
              | F.coalesce(F.col("cnt_fd_accounts") >= 1, F.lit(False)), "FIXED_DEPOSIT"),
-    )
-    return u.select("user_id", F.explode(F.array_compact(held_list)).alias("product"))
+    ))
+
+
+def held_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products a user already holds, inferred from the features (treated as converted)."""
+    u = latest_users(read_table(spark, folder, "user_features"))
+    return u.select("user_id", F.explode(_held()).alias("product"))
 
 
 # ---------------------------------------------------------------------------
@@ -272,6 +275,18 @@ def recommend_top5_with_fatigue(spark: SparkSession, folder: str) -> DataFrame:
     return _flat_ranked(ranked(spark, folder, with_fatigue=True), "rank", TOP5_FIELDS)
 
 
+def recommend_top5_unheld(spark: SparkSession, folder: str) -> DataFrame:
+    """The top five with current fatigue, without products that the customer holds already.
+
+    Held products are dropped before arbitration, so they take neither the
+    pinned place nor the one for credit.
+    """
+    u = users(spark, folder).withColumn("held", _held())
+    s = scored(spark, folder, with_fatigue=True, user_rows=u, carry=("held",))
+    new = s.withColumn("cands", F.filter("cands", lambda c: ~F.array_contains("held", c["product"])))
+    return _flat_ranked(rank_candidates(new), "rank", TOP5_FIELDS)
+
+
 def nested_results(spark: SparkSession, folder: str) -> DataFrame:
     """One record per customer with its ranked candidates (empty when none)."""
     r = ranked(spark, folder)

@@ -362,6 +362,40 @@ def impression_fatigue_update(spark: SparkSession, folder: str, out: str | None
     return write_table(updated, out or new_work_dir(spark, "fatigue"))
 
 
+def conversion_fatigue_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The fatigue state with impressions and logged conversions folded in.
+
+    A conversion counts for the user and product of its impression and is never
+    cleared, so a product taken up is no longer recommended.  Written as a new
+    snapshot to ``out``, a new folder below the checkpoint folder unless given.
+    """
+    start = compact_state(read_table(spark, folder, "fatigue_state"))
+    updated = fold_impressions(start, _counted_impressions(spark, folder), clear_converted=False)
+    conversions = read_table(spark, folder, "impression_clicks").where("converted_at IS NOT NULL")
+    taken_up = (_valid_impressions(spark, folder).join(conversions, "impression_id", "left_semi")
+                .select("user_id", "product").distinct().withColumn("taken_up", F.lit(True)))
+    flagged = updated.join(taken_up, ["user_id", "product"], "left").select(
+        "user_id", "product", "shown_count", "shown_at",
+        (F.col("converted") | F.col("taken_up").isNotNull()).alias("converted"))
+    return write_table(flagged, out or new_work_dir(spark, "fatigue"))
+
+
+def surface_ctr_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-through and conversion rate of each surface per UTC day of the impression.
+
+    However many clicks an impression has, and however late they came, it
+    counts once, on its own day.
+    """
+    imp = read_table(spark, folder, "impressions").dropDuplicates(["impression_id"])
+    acted = read_table(spark, folder, "impression_clicks").groupBy("impression_id").agg(
+        F.max("clicked_at").isNotNull().alias("clicked"), F.max("converted_at").isNotNull().alias("converted"))
+    return (imp.join(acted, "impression_id", "left").groupBy(utc_day(F.col("ts")).alias("day"), "surface")
+            .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicked"),
+                 F.count_if("converted").alias("converted"))
+            .withColumns({"ctr": F.col("clicked") / F.col("impressions"),
+                          "conversion_rate": F.col("converted") / F.col("impressions")}))
+
+
 def fatigue_saturation(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, how many (user, product) pairs reached the impression cap."""
     rules = read_rules(spark, folder)
@@ -459,6 +493,13 @@ def fatigue_snapshot_write(spark: SparkSession, folder: str, out: str | None = N
     return write_records(rows, out or new_work_dir(spark, "store"))
 
 
+def store_version_diff(spark: SparkSession, folder: str, cutoff: str = ALL_SURFACES_AT) -> DataFrame:
+    """Candidates added, dropped or moved since the store as it stood before ``cutoff``."""
+    records = read_table(spark, folder, "reco_records")
+    before = records.where(f"({iso_instant_sql('computed_at')}) < CAST({text(cutoff)} AS TIMESTAMP)")
+    return sv.diff_stores(sv.latest_records(before), sv.latest_records(records))
+
+
 def top1_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whose first product changed between the stored results and a fresh run."""
     old = serving_store_load(spark, folder).selectExpr(
