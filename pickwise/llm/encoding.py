@@ -32,6 +32,9 @@ def byte_characters() -> dict[int, int]:
 
 _LOOSE = re.compile(r" \s")
 _BYTES = byte_characters()
+_SPACE = chr(_BYTES[32])
+#: Words that the vocabulary's merges run over at once.
+_WORDS_AT_ONCE = 32
 
 
 class TextEncoder:
@@ -51,30 +54,53 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         split = self.tokenizer.pre_tokenizer
-        self._by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
+        tokens = self.tokenizer.get_vocab()
+        self._by_word = (
+            isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
+            and all(self.tokenizer.decode([i]).isspace() for t, i in tokens.items() if _SPACE in t.lstrip(_SPACE))
+        )
+        self._begins = np.zeros(max(tokens.values(), default=0) + 1, dtype=bool)
+        self._begins[[i for t, i in tokens.items() if t.startswith(_SPACE)]] = True
         self._known: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_word(self, word: str, lead: str = " ") -> bytes | None:
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of each word of letters with a space before it.
+
+        No token holds a space after a letter, so words in a row have the ids that
+        each has alone, and a word begins where a token begins with a space.
+        """
+        written = " ".join(words).encode().decode("latin-1").translate(_BYTES).split(_SPACE)
+        rows = (_SPACE + _SPACE.join(written[k : k + _WORDS_AT_ONCE]) for k in range(0, len(words), _WORDS_AT_ONCE))
+        ids = np.array([t.id for row in rows for t in self.tokenizer.model.tokenize(row)], "<u4")
+        cuts = (4 * np.append(np.flatnonzero(self._begins[ids]), len(ids))).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _encode_word(self, word: str, after_space: bool = True) -> bytes | None:
         """Ids of letters and the marks or line ends after them; None for any other word.
 
         Letters, a run of marks and a line end between two words are split from
-        each other whatever stands around them, so each has its own ids.
+        each other whatever stands around them, so each has its own ids.  Letters
+        after a space are known already.
         """
         core = word.rstrip(MARKS)
         if core.isalpha():
-            written = (lead + core).encode().decode("latin-1").translate(_BYTES)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+            ids = self._known[core] if after_space else self._line_start(core)
             return ids if core == word else ids + self._mark(word[len(core) :])
         first, line_end, rest = word.partition("\n")
         if line_end and first and rest and not rest[0].isspace() and not first[-1].isspace():
-            before, after = self._encode_word(first, lead), self._encode_word(rest, "")
+            before, after = self._encode_word(first, after_space), self._encode_word(rest, False)
             return None if before is None or after is None else before + self._mark("\n") + after
         return None
 
+    def _line_start(self, letters: str) -> bytes:
+        written = letters.encode().decode("latin-1").translate(_BYTES)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+
     def _mark(self, text: str) -> bytes:
         if text not in self._marks:
             if len(self._marks) > 10_000:
@@ -93,6 +119,9 @@ class TextEncoder:
         found = [list(map(known.get, ws[1:])) for ws in words]
         new = list({w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws[1:], ids) if i is None})
         if new:
+            letters = {w.partition("\n")[0].rstrip(MARKS) for w in new}
+            letters = [w for w in letters if w.isalpha() and w not in known]
+            known.update(zip(letters, self._encode_letters(letters) if letters else ()))
             ids = [self._encode_word(w) for w in new]
             known.update(zip(new, ids))
             others = [w for w, i in zip(new, ids) if i is None]
