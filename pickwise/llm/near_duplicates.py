@@ -4,8 +4,9 @@ A document's sketch holds, for several hash functions, its few smallest
 occurrence-labelled five-word shingles in text order (Order MinHash), so that
 texts of the same words in another order differ.  Documents with an equal part
 of a sketch are candidates.  Inside such a bucket each text is compared with a
-few that all share, not with all.  A candidate counts if a banded alignment
-finds at least 0.8 of all shingles in common.
+few that all share, not with all; a bucket that then still holds several classes
+is split by further parts of the sketches, until that finds no more links.  A
+candidate counts if a banded alignment finds at least 0.8 of all shingles in common.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pickwise.llm.text import LOWER, SpanHash, flat, mix, shingles, slices, text
 SHINGLE_WORDS = 5
 #: Parts of a sketch, and shingles in each: of texts with 0.8 in common one in 90,000 shares no part.
 PARTS, PART_SHINGLES = 16, 3
+#: Texts of a bucket that all its others are compared with.
+HUBS = 4
+#: Following parts of a sketch by which a bucket is split; texts alike share about every second one.
+NEXT_PARTS = 2
 #: Shares that the texts compared with one partner are dealt into.
 SHARES = 256
 
@@ -148,21 +153,54 @@ def _whole(runs: np.ndarray) -> int:
     return int(mix(np.array([(runs * weights).sum(dtype=np.uint64) + np.uint64(len(runs))]))[0])
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
-    """Distinct pairs text_id, partner of texts that share a part: each text of a bucket with its up to four hubs.
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs text_id, partner of texts in one bucket (text_id, part): each text with the bucket's hubs.
 
     The hubs are the first and last texts of a bucket in two unrelated orders.
-    Texts alike share about half of their buckets, and most of those hold nothing
-    else or only further texts alike, so their links meet in a hub somewhere.
     """
-    parts = rows.select("text_id", F.explode("parts").alias("part"))
     other = F.expr(f"text_id ^ {0x5DEECE66D1234567}L")
-    hubs = parts.groupBy("part").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.min(other).alias("other_low"), F.max(other).alias("other_high"))
+    hubs = buckets.groupBy("part").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.min(other).alias("other_low"), F.max(other).alias("other_high"))
     hubs = hubs.where("low <> high").select("part", F.expr(f"array_distinct(array(low, high, other_low ^ {0x5DEECE66D1234567}L, other_high ^ {0x5DEECE66D1234567}L))").alias("hubs"))
-    pairs = parts.join(hubs, "part").select("text_id", F.explode("hubs").alias("hub")).where("text_id <> hub")
+    pairs = buckets.join(hubs, "part").select("text_id", F.explode("hubs").alias("hub")).where("text_id <> hub")
     return pairs.select(F.least("text_id", "hub").alias("partner"), F.greatest("text_id", "hub").alias("text_id")).distinct()
 
 
+def _with_class(rows: DataFrame, groups: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with the class of the text in column ``text``; a text without links is its own."""
+    known = groups.select(F.col("node").alias(text), F.col("component").alias(name))
+    return rows.join(known, text, "left").withColumn(name, F.coalesce(name, text))
+
+
+def _split(buckets: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Smaller buckets of the texts whose bucket holds several classes and more texts than its hubs were compared with."""
+    classes = _with_class(buckets, groups, "text_id", "class").groupBy("part").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    left = buckets.join(classes.where(f"n > {HUBS + 1} and low <> high").select("part"), "part").distinct()
+    parts = rows.join(left.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "parts").dropDuplicates(["text_id"])
+    following = F.expr(f"explode(transform(slice(parts, place + 2, {NEXT_PARTS}), (p, i) -> struct(xxhash64(part, p) as part, place + i + 1 as place)))")
+    return left.join(parts, "text_id").select("text_id", following.alias("next")).select("text_id", "next.place", "next.part")
+
+
+def _groups(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Each text that has links with the smallest text it is connected to: node, component."""
+    buckets = rows.select("text_id", F.posexplode("parts").alias("place", "part"))
+    pairs = written(_candidates(buckets), "pairs")
+    wanted = pairs.select(F.explode(F.array("partner", "text_id")).alias("text_id")).distinct()
+    sources = rows.join(wanted, "text_id").groupBy("text_id").agg(F.min("row_key").alias("source_row"))
+    narrow = docs.select(row_key(docs).alias("source_row"), text_or_empty(docs).alias("text"))
+    texts = written(sources.join(narrow, "source_row").select("text_id", "text"), "texts")
+    groups = connected(_verified(pairs, texts, least))
+    while True:
+        buckets = written(_split(buckets, rows, groups), "buckets")
+        apart = _with_class(_with_class(_candidates(buckets), groups, "partner", "a"), groups, "text_id", "b").where("a <> b")
+        found = _verified(apart.select("partner", "text_id"), texts, least)
+        links = written(_with_class(_with_class(found, groups, "a", "low"), groups, "b", "high").selectExpr("low as a", "high as b"), "links")
+        if links.isEmpty():
+            return groups
+        merged = connected(links)
+        moved = groups.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+        groups = written(moved.union(merged), "groups")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts are alike.  A partner's text comes first and its texts stream past it."""
     shared = pairs.withColumn("share", F.expr(f"cast(pmod(xxhash64(text_id), {SHARES}) as int)"))
@@ -198,12 +236,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     in one class, and null ids count as smallest.
     """
     rows = written(sketches(docs), "sketches")
-    pairs = written(_candidates(rows), "pairs")
-    wanted = pairs.select(F.explode(F.array("partner", "text_id")).alias("text_id")).distinct()
-    sources = rows.join(wanted, "text_id").groupBy("text_id").agg(F.min("row_key").alias("source_row"))
-    narrow = docs.select(row_key(docs).alias("source_row"), text_or_empty(docs).alias("text"))
-    texts = written(sources.join(narrow, "source_row").select("text_id", "text"), "texts")
-    groups = connected(_verified(pairs, texts, least))
+    groups = _groups(rows, docs, least)
     placed = rows.join(groups, F.col("text_id") == F.col("node"), "left").select("doc_id", "row_key", F.coalesce("component", "text_id").alias("class"))
     classes = placed.groupBy("class").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("class_docs"))
     return placed.join(classes, "class").select("doc_id", "row_key", F.col("first.doc_id").alias("class_id"), "class_docs", F.col("first.row_key").alias("first_row"))

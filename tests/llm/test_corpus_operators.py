@@ -182,6 +182,19 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_with_one_long_passage(spark):
+    """Each text has one near copy; all share a passage, so most buckets hold many texts that aren't alike."""
+    rng = random.Random(12)
+    passage, rows = prose(rng, 300), []
+    for k in range(40):
+        own = prose(rng, 55).split()
+        rows.append((2 * k, f"{passage} {' '.join(own)}"))
+        own[rng.randrange(len(own))] = "changed"
+        rows.append((2 * k + 1, f"{passage} {' '.join(own)}"))
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {k: k - k % 2 for k in range(80)}
+
+
 def test_alignment_follows_order():
     a = np.arange(1, 400, dtype=np.uint64)
     assert near_duplicates.alike(a, np.delete(a, slice(100, 140)))
