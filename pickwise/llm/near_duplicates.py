@@ -83,15 +83,12 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return mix(out + np.arange(PARTS, dtype=np.uint64))
 
 
-def alike(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> bool:
-    """Whether an alignment of two shingle rows shares at least ``least`` of all their shingles.
+def _follows(a: np.ndarray, b: np.ndarray, need: float) -> bool:
+    """Whether a quick alignment shares ``need`` shingles; if not, a better one still may.
 
-    Follows equal shingles along a diagonal; at a difference it looks for the
-    nearest place where both go on alike, in a band no wider than the similarity allows.
+    Follows equal shingles along a diagonal; at a difference it goes on at the
+    nearest place where both are alike, in a band no wider than ``need`` allows.
     """
-    if not len(a) or not len(b):
-        return len(a) == len(b)
-    need = least / (1 + least) * (len(a) + len(b))
     i = j = shared = 0
     while shared + min(len(a) - i, len(b) - j) >= need - 1e-9:
         size = min(len(a) - i, len(b) - j)
@@ -126,6 +123,50 @@ def alike(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> bool:
     return shared >= need - 1e-9
 
 
+def common(a: np.ndarray, b: np.ndarray, need: int) -> int:
+    """Length of the longest common subsequence if that is at least ``need``, otherwise some smaller number.
+
+    A dynamic programme with one bit per place of ``a``: a zero marks where the
+    length grows.  Places of ``a`` and ``b`` lie no further apart than the items
+    that each may leave out, so only this band is kept.
+    """
+    width, block = len(a) - need, 1024
+    low = high = total = row = 0
+    for start in range(0, len(b), block):
+        part = b[start : start + block]
+        left, right = max(0, start - (len(b) - need)), min(len(a), start + len(part) + width)
+        total += left - low - (row & ((1 << (left - low)) - 1)).bit_count()
+        row = (row >> (left - low)) | (((1 << (right - high)) - 1) << (high - left))
+        low, high = left, right
+        items, places = np.unique(part, return_inverse=True)
+        window = a[low:high]
+        masks = [int.from_bytes(np.packbits(window == item, bitorder="little").tobytes(), "little") for item in items]
+        for k in places.tolist():
+            met = row & masks[k]
+            row = (row + met) | (row - met)
+        row &= (1 << (high - low)) - 1
+    return total + high - low - row.bit_count()
+
+
+def alike(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> bool:
+    """Whether the best alignment of two shingle rows shares at least ``least`` of all their shingles."""
+    if not len(a) or not len(b):
+        return len(a) == len(b)
+    need = least / (1 + least) * (len(a) + len(b))
+    if min(len(a), len(b)) < need - 1e-9:
+        return False
+    if _follows(a, b, need):
+        return True
+    items, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    in_a, in_b = (np.bincount(c, minlength=len(items)) for c in (codes[: len(a)], codes[len(a) :]))
+    both = np.minimum(in_a, in_b)
+    least_shared = int(np.ceil(need - 1e-9))
+    if both.sum() < least_shared:
+        return False
+    a, b = (c[both[c] > 0] for c in (codes[: len(a)], codes[len(a) :]))
+    return common(a, b, least_shared) >= least_shared
+
+
 def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], text_or_empty(docs))
 

@@ -203,6 +203,39 @@ def test_alignment_follows_order():
     assert not near_duplicates.alike(a, a + np.uint64(10_000))
 
 
+def _longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row[:]
+        for k, y in enumerate(b):
+            row[k + 1] = before[k] + 1 if x == y else max(before[k + 1], row[k])
+    return row[-1]
+
+
+def test_alignment_finds_copies_with_repeated_lines():
+    """Records of a line of their own and a common one; the copy has one record more."""
+    line = " ".join(f"common{k}" for k in range(12))
+    records = [" ".join(f"own{n}x{k}" for k in range(10)) + " " + line for n in range(101)]
+    a, b = near_duplicates.text_shingles(pa.array([" ".join(records[:10] + records[11:]), " ".join(records)]))
+    assert _longest_common(a, b) > 0.98 * len(b)
+    assert near_duplicates.alike(a, b) and near_duplicates.alike(b, a)
+
+
+def test_alignment_equals_an_exact_count():
+    draw = np.random.default_rng(5)
+    seen = set()
+    for size in [*range(1, 60), 1500, 2600]:
+        a = draw.integers(0, max(2, size // 3), size).astype(np.uint64)
+        b = np.delete(a, draw.integers(0, size, size // (5 + size % 6)))
+        b = np.insert(b, draw.integers(0, len(b) + 1, size // 12), np.uint64(1))
+        shared = _longest_common(a.tolist(), b.tolist())
+        for need in (shared, shared * 9 // 10):
+            assert near_duplicates.common(a, b, need) == shared
+        seen.add(same := 5 * shared >= 4 * (len(a) + len(b) - shared))
+        assert near_duplicates.alike(a, b) == same
+    assert seen == {True, False}
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
