@@ -4,9 +4,10 @@ A document's sketch holds, for several hash functions, its few smallest
 occurrence-labelled five-word shingles in text order (Order MinHash), so that
 texts of the same words in another order differ.  Documents with an equal part
 of a sketch are candidates.  Inside such a bucket each text is compared with a
-few that all share, not with all; a bucket that then still holds several classes
-is split by further parts of the sketches, until that finds no more links.  A
-candidate counts if a banded alignment finds at least 0.8 of all shingles in common.
+few that all share, not with all.  Texts of a bucket that then still holds several
+classes are compared with every text of another class with which they share one of
+their rarest shingles; alike texts always do.  A candidate counts if the best
+alignment has at least 0.8 of all shingles in common.
 """
 
 from __future__ import annotations
@@ -24,10 +25,8 @@ from pickwise.llm.text import LOWER, SpanHash, flat, mix, shingles, slices, text
 SHINGLE_WORDS = 5
 #: Parts of a sketch, and shingles in each: of texts with 0.8 in common one in 90,000 shares no part.
 PARTS, PART_SHINGLES = 16, 3
-#: Texts of a bucket that all its others are compared with.
-HUBS = 4
-#: Following parts of a sketch by which a bucket is split; texts alike share about every second one.
-NEXT_PARTS = 2
+#: Counters that tell rare shingles from common ones; shared counters cost time, not links.
+COUNTERS = 1 << 20
 #: Shares that the texts compared with one partner are dealt into.
 SHARES = 256
 
@@ -194,14 +193,14 @@ def _whole(runs: np.ndarray) -> int:
     return int(mix(np.array([(runs * weights).sum(dtype=np.uint64) + np.uint64(len(runs))]))[0])
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs text_id, partner of texts in one bucket (text_id, part): each text with the bucket's hubs.
+_OTHER = 0x5DEECE66D1234567
+#: The hubs of a bucket: its first and last texts in two unrelated orders.
+_HUBS = f"array_distinct(array(min(text_id), max(text_id), min(text_id ^ {_OTHER}L) ^ {_OTHER}L, max(text_id ^ {_OTHER}L) ^ {_OTHER}L)) as hubs"
 
-    The hubs are the first and last texts of a bucket in two unrelated orders.
-    """
-    other = F.expr(f"text_id ^ {0x5DEECE66D1234567}L")
-    hubs = buckets.groupBy("part").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.min(other).alias("other_low"), F.max(other).alias("other_high"))
-    hubs = hubs.where("low <> high").select("part", F.expr(f"array_distinct(array(low, high, other_low ^ {0x5DEECE66D1234567}L, other_high ^ {0x5DEECE66D1234567}L))").alias("hubs"))
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs text_id, partner of texts in one bucket (text_id, part): each text with the bucket's hubs."""
+    hubs = buckets.groupBy("part").agg(F.expr(_HUBS)).where("size(hubs) > 1")
     pairs = buckets.join(hubs, "part").select("text_id", F.explode("hubs").alias("hub")).where("text_id <> hub")
     return pairs.select(F.least("text_id", "hub").alias("partner"), F.greatest("text_id", "hub").alias("text_id")).distinct()
 
@@ -212,34 +211,77 @@ def _with_class(rows: DataFrame, groups: DataFrame, text: str, name: str) -> Dat
     return rows.join(known, text, "left").withColumn(name, F.coalesce(name, text))
 
 
-def _split(buckets: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Smaller buckets of the texts whose bucket holds several classes and more texts than its hubs were compared with."""
-    classes = _with_class(buckets, groups, "text_id", "class").groupBy("part").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    left = buckets.join(classes.where(f"n > {HUBS + 1} and low <> high").select("part"), "part").distinct()
-    parts = rows.join(left.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "parts").dropDuplicates(["text_id"])
-    following = F.expr(f"explode(transform(slice(parts, place + 2, {NEXT_PARTS}), (p, i) -> struct(xxhash64(part, p) as part, place + i + 1 as place)))")
-    return left.join(parts, "text_id").select("text_id", following.alias("next")).select("text_id", "next.place", "next.part")
+def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """text_id, class of the texts whose bucket holds several classes and texts that weren't compared with each other."""
+    placed = _with_class(buckets, groups, "text_id", "class")
+    found = placed.groupBy("part").agg(F.count("*").alias("n"), F.expr(_HUBS), F.min("class").alias("low"), F.max("class").alias("high"))
+    return placed.join(found.where("n > size(hubs) + 1 and low <> high").select("part"), "part").select("text_id", "class").distinct()
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for piece in slices(batch):
+                for runs in text_shingles(piece.column("text")):
+                    np.add.at(counts, label_occurrences(runs) % COUNTERS, 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"counter": pa.array(used, pa.int64()), "n": pa.array(counts[used])})
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _sharing_rare(texts: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs partner, text_id of all ``texts`` (text_id, class, text) of different classes that may be alike.
+
+    Alike texts have ``least`` of each one's shingles in common, so with the shingles
+    of both in one order, one of the first few of each is the same.
+    """
+    counts = _rarity(texts)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                rows = []
+                for k, runs in enumerate(text_shingles(piece.column("text"))):
+                    items = label_occurrences(runs)
+                    size = len(items)
+                    rare = np.lexsort((items, counts[items % COUNTERS]))[: size - int(np.ceil(least * size - 1e-9)) + 1]
+                    rows.append((np.full(len(rare), k), items[rare].view(np.int64), size - np.arange(len(rare)), np.full(len(rare), size)))
+                at, item, left, size = (np.concatenate(c) for c in zip(*rows))
+                own = piece.select(["text_id", "class"]).take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(item), pa.array(left), pa.array(size)], ["text_id", "class", "item", "left", "size"])
+
+    rare = written(texts.mapInArrow(first, "text_id long, class long, item long, left long, size long"), "rare")
+    several = rare.groupBy("item").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("item")
+    rare = rare.join(several, "item")
+    other = rare.select("item", *(F.col(c).alias(f"other_{c}") for c in ("text_id", "class", "left", "size")))
+    enough = f"least(left, other_left) >= {least / (1 + least)!r} * (size + other_size) - 1e-6"
+    pairs = rare.join(other, "item").where(f"text_id > other_text_id and class <> other_class and {enough}")
+    return pairs.select(F.col("other_text_id").alias("partner"), "text_id").distinct()
 
 
 def _groups(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Each text that has links with the smallest text it is connected to: node, component."""
-    buckets = rows.select("text_id", F.posexplode("parts").alias("place", "part"))
+    buckets = rows.select("text_id", F.explode("parts").alias("part")).distinct()
     pairs = written(_candidates(buckets), "pairs")
     wanted = pairs.select(F.explode(F.array("partner", "text_id")).alias("text_id")).distinct()
     sources = rows.join(wanted, "text_id").groupBy("text_id").agg(F.min("row_key").alias("source_row"))
     narrow = docs.select(row_key(docs).alias("source_row"), text_or_empty(docs).alias("text"))
     texts = written(sources.join(narrow, "source_row").select("text_id", "text"), "texts")
     groups = connected(_verified(pairs, texts, least))
-    while True:
-        buckets = written(_split(buckets, rows, groups), "buckets")
-        apart = _with_class(_with_class(_candidates(buckets), groups, "partner", "a"), groups, "text_id", "b").where("a <> b")
-        found = _verified(apart.select("partner", "text_id"), texts, least)
-        links = written(_with_class(_with_class(found, groups, "a", "low"), groups, "b", "high").selectExpr("low as a", "high as b"), "links")
-        if links.isEmpty():
-            return groups
-        merged = connected(links)
-        moved = groups.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
-        groups = written(moved.union(merged), "groups")
+    left = written(_unsettled(buckets, groups).join(texts, "text_id").select("text_id", "class", "text"), "unsettled")
+    apart = written(_sharing_rare(left, least), "pairs")
+    found = _verified(apart, texts, least)
+    links = _with_class(_with_class(found, groups, "a", "low"), groups, "b", "high").selectExpr("low as a", "high as b")
+    merged = connected(links)
+    moved = groups.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return written(moved.union(merged), "groups")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:

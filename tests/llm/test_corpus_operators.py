@@ -195,6 +195,17 @@ def test_near_duplicates_among_texts_with_one_long_passage(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {k: k - k % 2 for k in range(80)}
 
 
+def test_near_duplicates_that_sketches_cannot_tell_apart(spark, monkeypatch):
+    """Every bucket holds all texts, so most near copies are neither first nor last in one."""
+    monkeypatch.setattr(near_duplicates, "sketch", lambda runs: np.arange(16, dtype=np.uint64))
+    rng, rows = random.Random(14), []
+    for k in range(20):
+        own = prose(rng, 70).split()
+        rows += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(own[:-1]))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {k: k - k % 2 for k in range(40)}
+
+
 def test_alignment_follows_order():
     a = np.arange(1, 400, dtype=np.uint64)
     assert near_duplicates.alike(a, np.delete(a, slice(100, 140)))
