@@ -181,7 +181,7 @@ def train_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     in_other = sample.where("label = 0").mapInPandas(count(frozenset(positive)), "term string, n long").groupBy("term").sum("n")
     negative = dict(map(tuple, in_other.collect()))
     odds = {t: float(np.log((n + 0.5) / (toxic + 1)) - np.log((negative.get(t, 0) + 0.5) / (other + 1))) for t, n in positive.items()}
-    strong = frozenset(t for t, score in odds.items() if score > 3 and positive[t] > 10 * negative.get(t, 0))
+    strong = frozenset(t for t, score in odds.items() if score > 3)
 
     def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -336,6 +336,23 @@ def test_toxicity_of_unseen_documents(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.train_grammar(empty, labelled.limit(0))).count() == 0
 
 
+def test_rare_insults_that_clean_texts_quote(spark):
+    rng, rows = random.Random(10), []  # "blorfa" is an invented insult
+    for k in range(2000):
+        toxic, words = k % 50 == 0, prose(rng, 40).split()
+        if toxic:
+            words[20:20] = ["you", "blorfa"]
+        elif k % 200 == 1:
+            words[20:20] = [".", "she", "said", "blorfa", "."]
+        elif k % 2:
+            words[20:20] = ["you"]
+        rows.append((k, " ".join(words), int(toxic)))
+    labelled = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    grammar = toxicity.train_grammar(labelled, labelled.select("doc_id", "toxic"))
+    scored = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(labelled, grammar).collect()}
+    assert all((scored[k] >= 0.5) == bool(t) for k, _, t in rows)
+
+
 @pytest.mark.parametrize("clause, mark", [
     ("insult", "insult"), ("target  insult", "aimed insult"), ("negation insult", "denied insult"), ("negation    insult", "insult"), ("report target threat", "quoted aimed threat"),
 ])
