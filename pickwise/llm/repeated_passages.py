@@ -3,9 +3,9 @@
 A passage of 200 bytes is found through its anchor: the 32-byte gram with the
 smallest hash inside it, which is the same wherever the passage occurs.  All
 passages with one anchor lie in a short context around it.  Equal contexts are
-counted by Spark; contexts that share an anchor but differ go into suffix
-arrays, where a position's longest previous factor tells whether the passage
-that begins there has occurred before.
+counted by Spark; of contexts that share an anchor but differ, the passages are
+ranked, and all but the first of equal ones have occurred before.  If an anchor
+has very many contexts, their passages are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -88,8 +88,8 @@ def prefix_ranks(data: np.ndarray, size: int) -> np.ndarray:
 def earlier_and_other(texts: list[bytes], size: int = PASSAGE_BYTES) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each passage start of each text: does the passage occur before it, and anywhere else?
 
-    In suffix order, positions whose longest common prefix reaches ``size`` are
-    neighbours, and the longest previous factor of each but the smallest of them does.
+    Starts are sorted by their next ``size`` bytes, then by position, so equal
+    passages are neighbours and all but the first of them occur before.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
