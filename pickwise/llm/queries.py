@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pickwise.llm import boosted_trees, decision_list, decontaminate, maxent, packing, token_shards, toxicity
 from pickwise.llm.encoding import ids_checksum
+from pickwise.llm.languages import learn_languages, with_language
 from pickwise.llm.near_duplicates import duplicate_classes as near_duplicate_classes
 from pickwise.llm.repeated_passages import remove_repeats
+from pickwise.llm.text import written
+from pickwise.llm.vector_codes import compress_vectors
+from pickwise.operators.spread import join_spread
 from pickwise.session import new_work_dir
 
 
@@ -90,3 +94,21 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(7, 2)
     scored = maxent.score_documents(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _held_out(4, 2)
+    judged, name = with_language(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
+    return judged.select("doc_id", held_out, F.col(f"{name}.lang").alias("lang_pred"), F.col(f"{name}.score").alias("score"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with its error and that of all vectors with its label."""
+    coded, name, codebooks = compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    # A struct holds null labels together, as a plain key would not.
+    rows = written(coded.select("vec_id", F.struct("label").alias("labelled"), f"{name}.code", f"{name}.error"), "codes")
+    total = F.least(F.sum(F.col("error").cast("decimal(20,0)")), F.lit(2**63 - 1)).cast("long")
+    joined = join_spread(rows, rows.groupBy("labelled").agg(total.alias("label_error")), "labelled", "vec_id")
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks.digest()).alias("codebooks_sha256"))
