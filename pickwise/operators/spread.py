@@ -21,6 +21,7 @@ def join_spread(rows: DataFrame, records: DataFrame, key: str, deal_by: str,
     heavy = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
              .where(F.col("_rows") > rows_per_share)
              .select(F.col(key).alias("_heavy"), F.ceil(F.col("_rows") / rows_per_share).cast("int").alias("_shares")))
+    heavy = F.broadcast(heavy)  # at most one key for every rows_per_share rows
     share = F.when(F.col("_shares").isNotNull(), F.pmod(F.xxhash64(deal_by), F.col("_shares")).cast("int")).otherwise(0)
     dealt = rows.join(heavy, F.col(key) == F.col("_heavy"), "left").withColumn("_share", share).drop("_heavy", "_shares")
     repeated = (records.join(heavy, F.col(key) == F.col("_heavy"), "left")
