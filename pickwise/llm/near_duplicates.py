@@ -3,11 +3,10 @@
 A document's sketch holds, for several hash functions, its few smallest
 occurrence-labelled five-word shingles in text order (Order MinHash), so that
 texts of the same words in another order differ.  Documents with an equal part
-of a sketch are candidates.  Inside such a bucket each text is compared with a
-few that all share, not with all.  Texts of a bucket that then still holds several
-classes are compared with every text of another class with which they share one of
-their rarest shingles; alike texts always do.  A candidate counts if the best
-alignment has at least 0.8 of all shingles in common.
+of a sketch are candidates.  Inside such a bucket each text is first compared with a
+few that all share.  Buckets that then still hold several classes are dealt into
+blocks, and tasks compare the texts of different classes until those are known to be one.
+A candidate counts if the best alignment has at least 0.8 of all words in common.
 """
 
 from __future__ import annotations
@@ -23,10 +22,10 @@ from pickwise.llm.components import connected
 from pickwise.llm.text import LOWER, SpanHash, flat, mix, shingles, slices, text_or_empty, word_spans, written
 
 SHINGLE_WORDS = 5
-#: Parts of a sketch, and shingles in each: of texts with 0.8 in common one in 90,000 shares no part.
-PARTS, PART_SHINGLES = 16, 3
-#: Counters that tell rare shingles from common ones; shared counters cost time, not links.
-COUNTERS = 1 << 20
+#: Parts of a sketch, and shingles in each: of copies with one word in 20 changed, one in 3,500 shares no part, with one in 10, one in 22.
+PARTS, PART_SHINGLES = 16, 2
+#: Texts of a crowded bucket that one task holds.
+BLOCK = 512
 #: Shares that the texts compared with one partner are dealt into.
 SHARES = 256
 
@@ -34,12 +33,23 @@ _SEEDS = mix(np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4
 _FACTORS = mix(_SEEDS) | np.uint64(1)
 
 
-def text_shingles(texts: pa.Array) -> list[np.ndarray]:
-    """Shingle hashes of each text in order; a text of fewer than five words is one shingle."""
+def _all_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's words begin."""
     data, bounds = flat(texts)
     data = LOWER[data]
     starts, ends, first = word_spans(data, bounds)
-    words = SpanHash(data)(starts, ends)
+    return SpanHash(data)(starts, ends), first
+
+
+def text_words(texts: pa.Array) -> list[np.ndarray]:
+    """Word hashes of each text in order."""
+    words, first = _all_words(texts)
+    return [words[a:b] for a, b in zip(first[:-1], first[1:])]
+
+
+def text_shingles(texts: pa.Array) -> list[np.ndarray]:
+    """Shingle hashes of each text in order; a text of fewer than five words is one shingle."""
+    words, first = _all_words(texts)
     runs = shingles(words, SHINGLE_WORDS)
     out = []
     for a, b in zip(first[:-1], first[1:]):
@@ -83,15 +93,17 @@ def sketch(runs: np.ndarray) -> np.ndarray:
 
 
 def _follows(a: np.ndarray, b: np.ndarray, need: float) -> bool:
-    """Whether a quick alignment shares ``need`` shingles; if not, a better one still may.
+    """Whether a quick alignment of two texts' words shares ``need`` of them; if not, a better one still may.
 
     Follows equal shingles along a diagonal; at a difference it goes on at the
     nearest place where both are alike, in a band no wider than ``need`` allows.
     """
-    i = j = shared = 0
-    while shared + min(len(a) - i, len(b) - j) >= need - 1e-9:
+    words_a, words_b = len(a), len(b)
+    a, b = shingles(a, SHINGLE_WORDS), shingles(b, SHINGLE_WORDS)
+    i = j = shared = end_a = end_b = 0
+    while shared + min(words_a - max(i, end_a), words_b - max(j, end_b)) >= need - 1e-9:
         size = min(len(a) - i, len(b) - j)
-        if not size:
+        if size <= 0:
             break
         step = 64
         run = 0
@@ -104,10 +116,14 @@ def _follows(a: np.ndarray, b: np.ndarray, need: float) -> bool:
                 break
             run += part
             step *= 4
-        shared, i, j = shared + run, i + run, j + run
+        if run:
+            # The words of a run that lie behind the last run's end in both texts.
+            shared += max(0, run + SHINGLE_WORDS - 1 - max(0, end_a - i, end_b - j))
+            end_a, end_b = max(end_a, i + run + SHINGLE_WORDS - 1), max(end_b, j + run + SHINGLE_WORDS - 1)
+        i, j = i + run, j + run
         if i == len(a) or j == len(b):
             break
-        spare = int(len(a) + len(b) - i - j - 2 * (need - shared)) + 1
+        spare = int(words_a + words_b - i - j - 2 * (need - shared)) + 2 * SHINGLE_WORDS
         band, found = 16, None
         while found is None:
             near_a, near_b = a[i : i + min(band, spare + 1)], b[j : j + min(band, spare + 1)]
@@ -148,7 +164,7 @@ def common(a: np.ndarray, b: np.ndarray, need: int) -> int:
 
 
 def alike(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> bool:
-    """Whether the best alignment of two shingle rows shares at least ``least`` of all their shingles."""
+    """Whether the best alignment of two texts' words shares at least ``least`` of all their words."""
     if not len(a) or not len(b):
         return len(a) == len(b)
     need = least / (1 + least) * (len(a) + len(b))
@@ -211,59 +227,80 @@ def _with_class(rows: DataFrame, groups: DataFrame, text: str, name: str) -> Dat
     return rows.join(known, text, "left").withColumn(name, F.coalesce(name, text))
 
 
-def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """text_id, class of the texts whose bucket holds several classes and texts that weren't compared with each other."""
-    placed = _with_class(buckets, groups, "text_id", "class")
-    found = placed.groupBy("part").agg(F.count("*").alias("n"), F.expr(_HUBS), F.min("class").alias("low"), F.max("class").alias("high"))
-    return placed.join(found.where("n > size(hubs) + 1 and low <> high").select("part"), "part").select("text_id", "class").distinct()
-
-
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each counter occur in ``texts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for piece in slices(batch):
-                for runs in text_shingles(piece.column("text")):
-                    np.add.at(counts, label_occurrences(runs) % COUNTERS, 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"counter": pa.array(used, pa.int64()), "n": pa.array(counts[used])})
-
-    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def _sharing_rare(texts: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs partner, text_id of all ``texts`` (text_id, class, text) of different classes that may be alike.
+def _crowded(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several classes and texts that weren't compared: bucket, text_id, class, kept.
 
-    Alike texts have ``least`` of each one's shingles in common, so with the shingles
-    of both in one order, one of the first few of each is the same.
+    A bucket's largest class needs no comparison with itself.  The texts of its
+    other classes are kept in blocks (kept true), and all of its texts pass by each block
+    in shares, so a task holds BLOCK texts at most, whatever the size of a bucket.
     """
-    counts = _rarity(texts)
+    placed = _with_class(buckets, groups, "text_id", "class")
+    own = placed.groupBy("part", "class").agg(F.count("*").alias("n"))
+    classes = own.groupBy("part").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    found = placed.groupBy("part").agg(F.count("*").alias("n"), F.expr(_HUBS)).where("n > size(hubs) + 1").join(classes, "part").selectExpr(
+        "part", "main.class as main", f"cast(ceil(n / {BLOCK}) as int) as shares", f"cast(ceil((n - main.n) / {BLOCK}) as int) as blocks")
+    turn = "cast(pmod(xxhash64(text_id), {}) as int)"
+    passing = f"transform(sequence(0, blocks - 1), q -> struct({turn.format('shares')} as share, q as block, false as kept))"
+    kept = f"if(class = main, array(), transform(sequence(0, shares - 1), s -> struct(s as share, {turn.format('blocks')} as block, true as kept)))"
+    rows = placed.join(found, "part").select("part", "text_id", "class", F.explode(F.expr(f"concat({passing}, {kept})")).alias("to"))
+    return rows.select(F.xxhash64("part", "to.share", "to.block").alias("bucket"), "text_id", "class", "to.kept")
+
+
+class _Block:
+    """Texts of a bucket that others are compared with, and the classes found to be one so far."""
+
+    def __init__(self, bucket: int | None):
+        self.bucket = bucket
+        self.texts: list[tuple[int, int, np.ndarray]] = []
+        self.counts: np.ndarray | None = None
+        self.into: dict[int, int] = {}
+
+    def root(self, name: int) -> int:
+        while name in self.into:
+            name = self.into[name]
+        return name
+
+    def links(self, text_id: int, name: int, words: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """Classes that the text's class turns out to be one with."""
+        if not self.texts:
+            return
+        if self.counts is None:
+            self.counts = np.stack([_spectrum(t) for _, _, t in self.texts])
+            self.sizes = np.array([len(t) for _, _, t in self.texts])
+        # No alignment shares more words than both texts have of each kind.
+        most = np.minimum(self.counts, _spectrum(words)).sum(1)
+        for k in np.flatnonzero(most >= least / (1 + least) * (self.sizes + len(words)) - 1e-9).tolist():
+            other_id, other, theirs = self.texts[k]
+            a, b = self.root(name), self.root(other)
+            if a != b and text_id != other_id and alike(words, theirs, least):
+                self.into[max(a, b)] = min(a, b)
+                yield a, b
+
+
+def _spectrum(words: np.ndarray) -> np.ndarray:
+    return np.bincount((words % np.uint64(256)).astype(np.int64), minlength=256)
+
+
+def _links_between(rows: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The links (a, b) that join the classes of ``rows`` (see _crowded): enough of them to connect all that are alike."""
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _Block(None)
         for batch in batches:
             for piece in slices(batch):
-                rows = []
-                for k, runs in enumerate(text_shingles(piece.column("text"))):
-                    items = label_occurrences(runs)
-                    size = len(items)
-                    rare = np.lexsort((items, counts[items % COUNTERS]))[: size - int(np.ceil(least * size - 1e-9)) + 1]
-                    rows.append((np.full(len(rare), k), items[rare].view(np.int64), size - np.arange(len(rare)), np.full(len(rare), size)))
-                at, item, left, size = (np.concatenate(c) for c in zip(*rows))
-                own = piece.select(["text_id", "class"]).take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(item), pa.array(left), pa.array(size)], ["text_id", "class", "item", "left", "size"])
-
-    rare = written(texts.mapInArrow(first, "text_id long, class long, item long, left long, size long"), "rare")
-    several = rare.groupBy("item").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("item")
-    rare = rare.join(several, "item")
-    other = rare.select("item", *(F.col(c).alias(f"other_{c}") for c in ("text_id", "class", "left", "size")))
-    enough = f"least(left, other_left) >= {least / (1 + least)!r} * (size + other_size) - 1e-6"
-    pairs = rare.join(other, "item").where(f"text_id > other_text_id and class <> other_class and {enough}")
-    return pairs.select(F.col("other_text_id").alias("partner"), "text_id").distinct()
+                found = []
+                columns = (piece.column(c).to_pylist() for c in ("bucket", "text_id", "class", "kept"))
+                for bucket, text_id, name, kept, words in zip(*columns, text_words(piece.column("text"))):
+                    if bucket != block.bucket:
+                        block = _Block(bucket)
+                    if kept:
+                        block.texts.append((text_id, name, words.copy()))
+                    else:
+                        found += block.links(text_id, name, words, least)
+                yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    dealt = rows.join(texts, "text_id").repartition("bucket").sortWithinPartitions("bucket", F.desc("kept"))
+    return dealt.select("bucket", "text_id", "class", "kept", "text").mapInArrow(compare, "a long, b long")
 
 
 def _groups(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -275,10 +312,7 @@ def _groups(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     narrow = docs.select(row_key(docs).alias("source_row"), text_or_empty(docs).alias("text"))
     texts = written(sources.join(narrow, "source_row").select("text_id", "text"), "texts")
     groups = connected(_verified(pairs, texts, least))
-    left = written(_unsettled(buckets, groups).join(texts, "text_id").select("text_id", "class", "text"), "unsettled")
-    apart = written(_sharing_rare(left, least), "pairs")
-    found = _verified(apart, texts, least)
-    links = _with_class(_with_class(found, groups, "a", "low"), groups, "b", "high").selectExpr("low as a", "high as b")
+    links = _links_between(written(_crowded(buckets, groups), "crowded"), texts, least)
     merged = connected(links)
     moved = groups.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
     return written(moved.union(merged), "groups")
@@ -299,7 +333,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             for piece in slices(batch):
                 a, b = [], []
                 columns = (piece.column(c).to_pylist() for c in ("partner", "text_id", "place"))
-                for partner, text_id, place, own in zip(*columns, text_shingles(piece.column("text"))):
+                for partner, text_id, place, own in zip(*columns, text_words(piece.column("text"))):
                     if place == 0:
                         current, runs = partner, own.copy()
                     elif partner == current and alike(runs, own, least):

@@ -115,21 +115,15 @@ def with_statistics(docs: DataFrame, keep_text: bool = True) -> tuple[DataFrame,
     everything else.
     """
     name = fresh_name(docs, "text_counts")
-    fields = ", ".join(f"{c}: bigint" for c in COUNTS)
-    text_at = docs.columns.index("text")
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    kept = [i for i in range(len(names)) if keep_text or i != text_at]
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, names[text_at]):
-                counts = count_texts(piece.column(text_at))
-                struct = pa.StructArray.from_arrays([pa.array(counts[c], pa.int64()) for c in COUNTS], COUNTS)
-                yield pa.RecordBatch.from_arrays([*(piece.column(i) for i in kept), struct], [*(names[i] for i in kept), "counts"])
-
-    plain = docs.toDF(*names)
-    schema = ", ".join([*(f"{names[i]} {docs.schema[i].dataType.simpleString()}" for i in kept), f"counts struct<{fields}>"])
-    return plain.mapInArrow(add, schema).toDF(*(docs.columns[i] for i in kept), name), name
+
+    @F.arrow_udf(f"struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>")
+    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            pieces = [count_texts(piece.column("text")) for piece in slices(pa.RecordBatch.from_arrays([batch], ["text"]))] or [count_texts(batch)]
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate([p[c] for p in pieces]), pa.int64()) for c in COUNTS], COUNTS)
+
+    counted = docs.withColumn(name, count.asNondeterministic()(F.col("text").cast("string")))
+    return (counted if keep_text else counted.drop("text")), name
 
 
 def feature_columns(struct: str) -> list:

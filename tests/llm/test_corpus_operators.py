@@ -195,6 +195,20 @@ def test_near_duplicates_among_texts_with_one_long_passage(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {k: k - k % 2 for k in range(80)}
 
 
+def test_copies_with_some_words_changed(spark):
+    """Copies of texts of all lengths with 3 % of their words changed, among texts of the same vocabulary."""
+    rng, rows = random.Random(15), []
+    for k in range(120):
+        words = prose(rng, (100, 300, 1000)[k % 3]).split()
+        rows.append((2 * k, " ".join(words)))
+        for place in rng.sample(range(len(words)), round(0.03 * len(words))):
+            words[place] = f"new{rng.randrange(10 ** 6)}"
+        rows.append((2 * k + 1, " ".join(words)))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[2 * k] == 2 * k for k in range(120))
+    assert sum(found[2 * k + 1] == 2 * k for k in range(120)) >= 118
+
+
 def test_near_duplicates_that_sketches_cannot_tell_apart(spark, monkeypatch):
     """Every bucket holds all texts, so most near copies are neither first nor last in one."""
     monkeypatch.setattr(near_duplicates, "sketch", lambda runs: np.arange(16, dtype=np.uint64))
