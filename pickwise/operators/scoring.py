@@ -208,12 +208,21 @@ def score_candidates(users: DataFrame, rules: RuleSet, params: ScoringParams = S
     ``keep_signals`` also returns ``sigs``: product -> per-signal values.
     """
     extra = tuple(carry) + (("fatigue",) if with_fatigue else ())
-    stage1 = with_signal_inputs(users, rules, params, extra)
+    return score_inputs(with_signal_inputs(users, rules, params, extra), rules, params, with_fatigue, only_kept, carry, keep_signals)
+
+
+def score_inputs(stage1: DataFrame, rules: RuleSet, params: ScoringParams = ScoringParams(),
+                 with_fatigue: bool = False, only_kept: bool = True,
+                 carry: tuple[str, ...] = (), keep_signals: bool = False) -> DataFrame:
+    """The rest of score_candidates, from users that have every signal input of ``rules`` already.
+
+    With all input columns in ``carry``, another rule set can score the same rows next.
+    """
     stage2 = [c for p in rules.products for c in product_columns(rules, p, with_fatigue, params)]
     passthrough = [f"{k}__{p}" for p in rules.products for k in ("boost", "lift")]
     sig_cols = [signal_map(rules).alias("sigs")] if keep_signals else []
     s2 = stage1.select("user_id", "health_tier", *[F.expr(c) for c in stage2], *passthrough,
-                       *sig_cols, *carry)
+                       *sig_cols, *(c for c in carry if c not in passthrough))
     structs = ", ".join(candidate_sql(rules, p) for p in rules.products)
     cands = f"array({structs})"
     if only_kept:

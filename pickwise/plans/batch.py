@@ -18,12 +18,13 @@ from pickwise.functions.features import (
 from pickwise.functions.collections import elements
 from pickwise.functions.parsing import iso_date, trim_control
 from pickwise.functions.signals import eligibility_predicates, signal_value
+from pickwise.functions.sqltext import text
 from pickwise.operators.fatigue import state_by_user
 from pickwise.operators.ranking import nest, rank_candidates, ranked_rows
 from pickwise.operators.scoring import (
-    ScoringParams, score_candidates, signal_map, with_signal_inputs,
+    ScoringParams, score_candidates, score_inputs, signal_map, with_signal_inputs,
 )
-from pickwise.rules import PRODUCTS, RuleSet
+from pickwise.rules import PRODUCTS, RuleSet, load_rules, require_valid_rules, with_changes
 from pickwise.sources.tables import read_rules, read_table
 
 AS_OF = "2026-04-08"
@@ -451,3 +452,35 @@ def user_feature_validation(spark: SparkSession, folder: str) -> DataFrame:
                         for i, n in enumerate(names)])
     return wide.select("date_processed", "row_count", F.inline(entries)).select(
         "date_processed", "column_name", "row_count", "null_count", "invalid_count")
+
+
+# The change that rule_change_impact tries unless told otherwise.
+PROPOSED_PRIORITIES = {"PERSONAL_LOAN": 0.70}
+PROPOSED_WEIGHTS = {("REFERRALS", "digital_savviness"): 70.0}
+
+
+def rule_change_impact(spark: SparkSession, folder: str, priorities: dict[str, float] = PROPOSED_PRIORITIES,
+                       weights: dict[tuple[str, str], float] = PROPOSED_WEIGHTS) -> DataFrame:
+    """Per product, how many customers would gain or lose it in their top five under changed rules.
+
+    Both rule sets are checked first.  Features are read, shuffled and turned into
+    signals once; the two rule sets then score the same row one after the other.
+    """
+    tables = [read_table(spark, folder, t) for t in ("scorecard_signals", "product_policies")]
+    changed = with_changes(*tables, priorities, weights)
+    for rules in (tables, changed):
+        require_valid_rules(*rules)
+    now, then = load_rules(*tables), load_rules(*changed)
+    params = ScoringParams(as_of=AS_OF)
+    rows = with_signal_inputs(users(spark, folder), RuleSet(now.policies, now.signals + then.signals), params)
+    inputs = tuple(c for c in rows.columns if c not in ("user_id", "health_tier"))
+    offered = F.transform("ranked", lambda c: c["product"])
+    rows = rank_candidates(score_inputs(rows, now, params, carry=inputs)).select("user_id", "health_tier", *inputs, offered.alias("before"))
+    rows = rank_candidates(score_inputs(rows, then, params, carry=("before",))).select("before", offered.alias("after"))
+    counts, fields = [], ["top5_before", "top5_after", "gained", "lost", "first_before", "first_after"]
+    for k, product in enumerate(now.products):
+        had, has = (F.array_contains(c, product) for c in ("before", "after"))
+        firsts = (F.coalesce(F.try_element_at(c, F.lit(1)) == product, F.lit(False)) for c in (F.col("before"), F.col("after")))
+        counts += [F.count_if(c).alias(f"{name}_{k}") for name, c in zip(fields, (had, has, has & ~had, had & ~has, *firsts))]
+    each = ", ".join(f"{text(p)}, " + ", ".join(f"{name}_{k}" for name in fields) for k, p in enumerate(now.products))
+    return rows.agg(*counts).selectExpr(f"stack({len(now.products)}, {each}) AS (product, {', '.join(fields)})")

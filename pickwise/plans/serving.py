@@ -49,7 +49,11 @@ def fatigue_unnest(spark: SparkSession, folder: str) -> DataFrame:
     Within one list a product named twice keeps its later entry; shown_at
     text is parsed as an ISO-8601 instant, anything else is null.
     """
-    store = serving_store_load(spark, folder)
+    return carried_fatigue(serving_store_load(spark, folder))
+
+
+def carried_fatigue(store: DataFrame) -> DataFrame:
+    """The fatigue lists of ``store`` as long rows."""
     later_same = ("exists(transform(fatigue, (g, j) -> "
                   "coalesce(j > e.i AND g.product = e.f.product, false)), same -> same)")
     kept = (f"filter(transform(fatigue, (f, i) -> named_struct('i', i, 'f', f)), "

@@ -252,3 +252,14 @@ def require_valid_rules(signals: DataFrame, policies: DataFrame) -> None:
     if bad:
         listed = "; ".join(f"{r['check']} {r['product']} {r['detail']}" for r in bad)
         raise ValueError(f"invalid rule set: {listed}")
+
+
+def with_changes(signals: DataFrame, policies: DataFrame, priorities: dict[str, float],
+                 weights: dict[tuple[str, str], float]) -> tuple[DataFrame, DataFrame]:
+    """The rule tables with other priorities by product and other weights by (product, signal)."""
+    priority, weight = F.col("priority"), F.col("weight")
+    for product, value in priorities.items():
+        priority = F.when(F.col("product") == product, F.lit(value)).otherwise(priority)
+    for (product, signal), value in weights.items():
+        weight = F.when((F.col("product") == product) & (F.col("signal") == signal), F.lit(value)).otherwise(weight)
+    return signals.withColumn("weight", weight), policies.withColumn("priority", priority)

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickwise.plans import feed, serving
+from pickwise.rules import PRODUCTS
 from pickwise.sources import feature_csv as csv
+from pickwise.sources.snapshots import SnapshotStore
 from pickwise.sources.store import read_records
 
 LINES = [
@@ -35,10 +37,6 @@ def folder(data_dir):
     return f"{data_dir}/sf0.001"
 
 
-def same_rows(a, b):
-    return sorted(map(str, a.collect())) == sorted(map(str, b.select(*a.columns).collect()))
-
-
 def test_csv_lines(lines):
     scanned = csv.scan_lines(lines)
     assert [(r["line_id"], r["n_fields"], len(r["fields"])) for r in scanned.orderBy("line_id").collect()] == [
@@ -59,9 +57,12 @@ def test_csv_batch_writes_records_and_lines_set_aside(spark, lines, folder, tmp_
         spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
     result = feed.csv_batch_recommendation(spark, str(tables), out=str(out))
     assert {r["user_id"] for r in result.collect()} == {"a", "b", "Customer_id"}
-    assert [r["line_id"] for r in spark.read.parquet(f"{out}/set_aside").collect()] == [4]
-    written = [json.loads(t) for f in Path(out, "records").glob("part-*") for t in f.read_text().splitlines()]
+    assert [r["line_id"] for r in spark.read.option("recursiveFileLookup", True).parquet(f"{out}/set_aside").collect()] == [4]
+    written = [json.loads(t) for f in Path(out, "records", "snapshots").rglob("part-*") for t in f.read_text().splitlines()]
     assert len(written) == 3 and all(set(r) == set(result.columns) for r in written)
+    spark.createDataFrame([(1, "drop.csv", "z,1")], lines.schema).write.mode("overwrite").parquet(f"{tables}/feature_lines.parquet")
+    feed.csv_batch_recommendation(spark, str(tables), out=str(out))
+    assert [r["user_id"] for r in SnapshotStore(spark, f"{out}/records").load().collect()] == ["z"]
 
 
 def test_mark_moves_only_after_the_results_are_written(spark, folder, tmp_path, monkeypatch):
@@ -81,22 +82,44 @@ def test_mark_moves_only_after_the_results_are_written(spark, folder, tmp_path,
     assert feed.incremental_scoring_run(spark, folder, out=out).count() == 0
 
 
-def test_store_snapshots_are_read_back(spark, folder, tmp_path):
-    merged = feed.store_refresh_keep_fatigue(spark, folder, out=str(tmp_path / "merged"))
-    assert same_rows(merged.drop("refreshed"), read_records(spark, str(tmp_path / "merged")))
-    old = serving.serving_store_load(spark, folder)
-    assert same_rows(old.select("user_id", "fatigue"), merged.join(old.select("user_id"), "user_id"))
-    with_state = serving.fatigue_snapshot_write(spark, folder, out=str(tmp_path / "state"))
-    assert same_rows(with_state, read_records(spark, str(tmp_path / "state")))
-    assert same_rows(old.select("user_id", "candidates"), with_state)
+def test_store_snapshots_hold_what_the_tables_say(spark, folder, tmp_path):
+    """Each file is compared with rows worked out from the input tables."""
+    newest = {}
+    for r in spark.read.parquet(f"{folder}/reco_records.parquet").orderBy("line_no").collect():
+        if r["user_id"] is not None:
+            newest[r["user_id"]] = r
+    fresh = {r["user_id"]: r for r in feed.incremental_scoring_run(spark, folder, out=str(tmp_path / "runs")).collect()}
+    feed.store_refresh_keep_fatigue(spark, folder, out=str(tmp_path / "merged"))
+    merged = {r["user_id"]: r for r in read_records(spark, str(tmp_path / "merged")).collect()}
+    assert merged.keys() == newest.keys() | fresh.keys() and fresh
+    for user, r in merged.items():
+        source = fresh.get(user) or newest[user]
+        assert (r["health_tier"], r["candidates"]) == (source["health_tier"], source["candidates"] or [])
+        assert r["fatigue"] == ((newest[user]["fatigue"] or []) if user in newest else [])
+
+    state = {}
+    for r in spark.read.parquet(f"{folder}/fatigue_state.parquet").collect():
+        if r["product"] in PRODUCTS:
+            count, converted = state.get((r["user_id"], r["product"]), (0, False))
+            state[r["user_id"], r["product"]] = max(count, r["shown_count"] or 0), converted or bool(r["converted"])
+    serving.fatigue_snapshot_write(spark, folder, out=str(tmp_path / "state"))
+    kept = {r["user_id"]: r for r in read_records(spark, str(tmp_path / "state")).collect()}
+    assert {u: r["candidates"] for u, r in kept.items()} == {u: r["candidates"] or [] for u, r in newest.items()}
+    found = {(u, f["product"]): (f["shown_count"], f["converted"]) for u, r in kept.items() for f in r["fatigue"]}
+    assert found == {k: v for k, v in state.items() if k[0] in newest}
 
 
 def test_quarantine_tables(spark, folder, tmp_path):
-    marked = serving.clean_impressions(spark, folder, out=str(tmp_path / "impressions"))
-    bad = spark.read.parquet(f"{tmp_path}/impressions/valid=false")
-    assert same_rows(marked.where("NOT valid").drop("valid"), bad)
-    flagged = serving.stored_record_validation(spark, folder, out=str(tmp_path / "records"))
-    assert same_rows(flagged, spark.read.parquet(str(tmp_path / "records")))
+    serving.clean_impressions(spark, folder, out=str(tmp_path / "impressions"))
+    known = {r["user_id"] for r in spark.read.parquet(f"{folder}/reco_records.parquet").select("user_id").collect()}
+    logged = {r["impression_id"]: r for r in spark.read.parquet(f"{folder}/impressions.parquet").collect()}
+    bad = {i: "UNKNOWN_PRODUCT" if r["product"] not in PRODUCTS else "UNKNOWN_USER"
+           for i, r in logged.items() if r["product"] not in PRODUCTS or r["user_id"] not in known}
+    assert {r["impression_id"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/impressions/valid=false").collect()} == bad and bad
+    serving.stored_record_validation(spark, folder, out=str(tmp_path / "records"))
+    empty = {r["line_no"] for r in spark.read.parquet(f"{folder}/reco_records.parquet").collect() if not r["candidates"]}
+    flagged = spark.read.parquet(str(tmp_path / "records")).where(F.array_contains("problems", "NO_CANDIDATES"))
+    assert {r["line_no"] for r in flagged.collect()} == empty and empty
 
 
 def test_final_state_counts_every_success(spark, folder, tmp_path):
