@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,29 @@ from pickwise.llm.text import written
 EDGES_PER_FILE = 100_000
 
 
+def _needed(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes: a node's links meet in one task, which drops those that close a circle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        into: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (above := into.get(node, node)) != node:
+                into[node] = node = into.get(above, above)
+            return node
+
+        for batch in batches:
+            kept = []
+            for k, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                a, b = root(a), root(b)
+                if a != b:
+                    into[max(a, b)] = min(a, b)
+                    kept.append(k)
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    return links.repartition("a").mapInArrow(thin, "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Each linked node (columns a, b: long) with the smallest node it is connected to: node, component.
 
@@ -18,7 +44,7 @@ def connected(links: DataFrame) -> DataFrame:
     them, until nothing changes: about the logarithm of the longest path in
     rounds.  Each round is a written table, so lost executors cost one round.
     """
-    edges = written(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b"), "links")
+    edges = written(_needed(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b")), "links")
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.text import text_or_empty
+from pickwise.llm.text import fresh_name, text_or_empty
 
 #: Item windows that are broadcast, at most (about 200 bytes each); more are joined by shuffle.
 BROADCAST_WINDOWS = 250_000
@@ -81,5 +81,6 @@ def leak_report(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the rows that hold a window of any item; all columns stay."""
-    leaks = find_leaks(docs, items, size).select(F.col("row_key").alias("leaked_row"))
-    return docs.join(leaks, _row_key(docs) == F.col("leaked_row"), "left_anti")
+    name = fresh_name(docs, "leaked_row")
+    leaks = find_leaks(docs, items, size).select(F.col("row_key").alias(name))
+    return docs.join(leaks, _row_key(docs) == F.col(name), "left_anti")

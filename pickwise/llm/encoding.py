@@ -46,7 +46,8 @@ class TextEncoder:
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+        self._remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -110,8 +111,8 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
-        if len(self._known) > REMEMBERED_WORDS:  # the words met first are the frequent ones
-            for word in list(self._known)[REMEMBERED_WORDS // 2 :]:
+        if len(self._known) > self._remembered:  # the words met first are the frequent ones
+            for word in list(self._known)[self._remembered // 2 :]:
                 del self._known[word]
         known, whole = self._known, [not self._by_word or _LOOSE.search(t) is not None for t in texts]
         words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
@@ -130,9 +131,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder per worker process and tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
 
 
 def ids_checksum(ids: Column) -> Column:

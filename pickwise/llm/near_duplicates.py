@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import connected
-from pickwise.llm.text import LOWER, SpanHash, flat, mix, shingles, slices, text_or_empty, word_spans, written
+from pickwise.llm.text import LOWER, SpanHash, flat, fresh_name, mix, shingles, slices, text_or_empty, word_spans, written
 
 SHINGLE_WORDS = 5
 #: Parts of a sketch, and shingles in each: of copies with one word in 20 changed, one in 3,500 shares no part, with one in 10, one in 22.
@@ -361,8 +361,9 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 def without_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row of each class, with all its columns."""
-    kept = duplicate_classes(docs, least).where("row_key = first_row").groupBy(F.col("row_key").alias("kept_row")).agg(F.count("*").alias("kept_copies"))
-    joined = docs.join(kept, row_key(docs) == F.col("kept_row"))
-    single = joined.where("kept_copies = 1").drop("kept_row", "kept_copies")
-    repeated = joined.where("kept_copies > 1").dropDuplicates(["kept_row"]).drop("kept_row", "kept_copies")
+    name, copies = fresh_name(docs, "kept_row"), fresh_name(docs, "kept_copies")
+    kept = duplicate_classes(docs, least).where("row_key = first_row").groupBy(F.col("row_key").alias(name)).agg(F.count("*").alias(copies))
+    joined = docs.join(kept, row_key(docs) == F.col(name))
+    single = joined.where(F.col(copies) == 1).drop(name, copies)
+    repeated = joined.where(F.col(copies) > 1).dropDuplicates([name]).drop(name, copies)
     return single.union(repeated)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pickwise.llm.encoding import default_tokenizer, encoder
+from pickwise.llm.encoding import REMEMBERED_WORDS, default_tokenizer, encoder
 from pickwise.llm.text import slices
 
 #: Rests up to capacity / WHOLE_RESTS tokens aren't cut.
@@ -85,17 +85,20 @@ class HarmonicPacker:
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, tokenizer: str | None = None,
+                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece of a document: its ids, its sequence and its place there.
 
     ``docs`` has doc_id and text; other columns are ignored.  Null and empty texts
-    consist of the end id.  Repeated rows are documents of their own.
+    consist of the end id.  Repeated rows are documents of their own.  Each
+    worker remembers the ids of up to ``remembered_words`` words (200 bytes each): fewer
+    take less memory and more time.
     """
     path = tokenizer or default_tokenizer()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path, remembered_words).encode, np.array([end_id], "<u4").tobytes()
         packer, first = HarmonicPacker(capacity), TaskContext.get().partitionId() << 36
         held: dict[int, list] = {}  # documents with pieces that wait for a sequence: id, ids, tokens waiting
         seen = 0

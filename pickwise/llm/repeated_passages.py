@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.text import SpanHash, flat, mix, slices, text_or_empty, written
+from pickwise.llm.text import SpanHash, flat, fresh_name, mix, slices, text_or_empty, written
 
 PASSAGE_BYTES, GRAM_BYTES = 200, 32
 #: Passage starts handled at once.
@@ -219,10 +219,9 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, keep_first: bool
     documents.  Null and empty texts keep nothing and lose nothing.  Repeated rows
     count as further occurrences, but share one verdict.
     """
-    from pickwise.llm.text import fresh_name
-
-    spans = repeated_spans(docs, size, keep_first).withColumnRenamed("row_key", "spans_row")
-    joined = docs.join(spans, _row_key(docs) == F.col("spans_row"), "left").drop("spans_row")
+    row = fresh_name(docs, "spans_row")
+    spans = repeated_spans(docs, size, keep_first).withColumnRenamed("row_key", row)
+    joined = docs.join(spans, _row_key(docs) == F.col(row), "left").drop(row)
     name = fresh_name(docs, "passages")
     names = [f"c{i}" for i in range(len(docs.columns))]
     text_at = docs.columns.index("text")

@@ -261,6 +261,16 @@ def test_alignment_equals_an_exact_count():
     assert seen == {True, False}
 
 
+def test_columns_named_like_inner_ones(spark):
+    rng = random.Random(16)
+    own = [prose(rng, 80) for _ in range(3)]
+    rows = [(0, own[0], 1, 2, 3, 4), (1, own[1], 1, 2, 3, 4), (2, own[0], 1, 2, 3, 4), (3, own[2], 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, leaked_row int, kept_row int, Kept_Copies int, spans_row int")
+    items = spark.createDataFrame([("a", own[2])], "item_id string, text string")
+    for filtered, ids in ((near_duplicates.without_duplicates(docs), [0, 1, 3]), (decontaminate.without_leaks(docs, items), [0, 1, 2]), (repeated_passages.without_repeats(docs), [0, 1, 2, 3])):
+        assert filtered.columns == docs.columns and sorted(r["doc_id"] for r in filtered.collect()) == ids
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
