@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.llm import decision_list, decontaminate, near_duplicates, packing, repeated_passages
 from pickwise.llm.text import written
 
+#: Words that a worker remembers while packing; its memory is shared with the stages before.
+REMEMBERED_WORDS = 300_000
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or that the learned quality rules reject."""
@@ -35,7 +38,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids in sequences of 1024, one row per piece of a document."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [
