@@ -12,44 +12,51 @@ from pickwise.llm.text import written
 
 #: Links that one task writes in each round.
 EDGES_PER_FILE = 100_000
+#: Links that one task merges: it remembers their nodes.
+LINKS_PER_TASK = 500_000
 
 
-def _needed(links: DataFrame) -> DataFrame:
-    """Fewer links that connect the same nodes: a node's links meet in one task, which drops those that close a circle."""
+def _merged(links: DataFrame) -> DataFrame:
+    """The same components in fewer links: each task hangs the nodes of its links onto the smallest that they lead to."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         into: dict[int, int] = {}
 
         def root(node: int) -> int:
-            while (above := into.get(node, node)) != node:
-                into[node] = node = into.get(above, above)
+            while (above := into.setdefault(node, node)) != node:
+                into[node] = node = into[above]
             return node
 
         for batch in batches:
-            kept = []
-            for k, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 a, b = root(a), root(b)
-                if a != b:
-                    into[max(a, b)] = min(a, b)
-                    kept.append(k)
-            yield batch.take(pa.array(kept, pa.int64()))
+                into[max(a, b)] = min(a, b)
+        nodes = [node for node in into if root(node) != node]
+        for k in range(0, len(nodes), EDGES_PER_FILE):
+            part = nodes[k : k + EDGES_PER_FILE]
+            yield pa.RecordBatch.from_pydict({"a": pa.array(part, pa.int64()), "b": pa.array([root(n) for n in part], pa.int64())})
 
-    return links.repartition("a").mapInArrow(thin, "a long, b long")
+    return links.mapInArrow(merge, "a long, b long")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked node (columns a, b: long) with the smallest node it is connected to: node, component.
 
-    Alternates two steps that hang each node's neighbours onto the smallest of
+    A component's smallest node itself has no row.  Tasks first merge ``links_per_task`` links each.  If there are more, two
+    steps alternate that hang each node's neighbours onto the smallest of
     them, until nothing changes: about the logarithm of the longest path in
     rounds.  Each round is a written table, so lost executors cost one round.
     """
-    edges = written(_needed(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b")), "links")
+    found = written(links.where("a <> b").select("a", "b"), "links")
+    tasks = 1 + found.count() // links_per_task
+    edges = written(_merged(found.repartition(tasks)), "links")
+    if tasks == 1:
+        return edges.toDF("node", "component")
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return edges.distinct().selectExpr("a as node", "b as component")
+            return edges.distinct().toDF("node", "component")
         seen = state
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low"))

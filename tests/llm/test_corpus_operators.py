@@ -271,9 +271,10 @@ def test_columns_named_like_inner_ones(spark):
         assert filtered.columns == docs.columns and sorted(r["doc_id"] for r in filtered.collect()) == ids
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_paths_and_stars(spark, links_per_task):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
-    found = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()}
     assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 130)}
 
 
