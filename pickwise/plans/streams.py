@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state
 from pickwise.plans.serving import serving_store_load
 from pickwise.session import new_work_dir
 from pickwise.sources.tables import read_rules, read_table, stream_path
 from pickwise.streaming import impressions as imp
 from pickwise.streaming import requests as rq
+from pickwise.streaming.batches import BatchResults
 
 
 def run_hourly_request_counts(spark: SparkSession, source: str,
@@ -55,12 +55,8 @@ def serve_request_stream(spark: SparkSession, folder: str, work: str | None = No
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Responses to the request log read as a stream, fatigue carried across batches."""
     work = work or new_work_dir(spark, "serve-stream")
-    rules = read_rules(spark, folder)
-    store_state = sv.store_with_state(serving_store_load(spark, folder),
-                                      read_table(spark, folder, "fatigue_state"))
-    stream = rq.serve_request_stream(
-        rq.read_request_stream(spark, stream_path(folder, "surface_requests"), max_files_per_trigger),
-        store_state, rules)
-    q = rq.start_to_table(stream, f"{work}/out", f"{work}/checkpoint")
+    stream = rq.read_request_stream(spark, stream_path(folder, "surface_requests"), max_files_per_trigger)
+    q = rq.serve_batches(stream, serving_store_load(spark, folder), read_table(spark, folder, "fatigue_state"),
+                         read_rules(spark, folder), work, f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(rq.RESPONSE_SCHEMA).parquet(f"{work}/out")
+    return BatchResults(spark, f"{work}/responses").load(rq.RESPONSE_SCHEMA)

@@ -2,19 +2,20 @@
 
 Impressions arrive in any order and may be delivered twice.  The stream
 keeps one running (count, last time) per (user, product) in Spark's state
-store, deduplicates impression ids without expiry, and writes each
-micro-batch's changed counters keyed by batch id, so a batch replayed after
-a stop overwrites its own output instead of adding to it.  The current
-state is the starting snapshot plus the latest counters.
+store, deduplicates impression ids without expiry, and keeps the changed
+counters in a running table, where a batch that is tried again after a stop
+counts once.  The current state is the starting snapshot plus the latest counters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.sqltext import text
+from pickwise.operators.fatigue import fold_impressions
 from pickwise.rules import PRODUCTS
+from pickwise.streaming.batches import MERGE_EVERY, RunningTable
 
 IMPRESSION_SCHEMA = ("impression_id bigint, request_id bigint, user_id string, product string, "
                      "surface string, ts timestamp")
@@ -43,12 +44,12 @@ def impression_counters(impressions: DataFrame, known_users: DataFrame) -> DataF
             .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts")))
 
 
-def start_counters(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Write each micro-batch's changed counters to ``out/batch_id=<id>`` (idempotent)."""
+def start_counters(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                   merge_every: int = MERGE_EVERY):
+    """Keep the changed counters of each micro-batch in the running table ``out``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        RunningTable(batch.sparkSession, out, ("user_id", "product"), merge_every).add(batch_id, batch)
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -58,18 +59,8 @@ def start_counters(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 
 def current_state(start: DataFrame, counters_path: str) -> DataFrame:
-    """Starting compacted state plus the latest counters written by the stream."""
-    spark = start.sparkSession
-    written = spark.read.parquet(counters_path)
-    w = Window.partitionBy("user_id", "product").orderBy(F.col("batch_id").desc())
-    latest = (written.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-              .select("user_id", "product", "n", "last_ts"))
-    j = start.join(latest, ["user_id", "product"], "full_outer")
-    return j.select(
-        "user_id", "product",
-        (F.coalesce("shown_count", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("int")
-        .alias("shown_count"),
-        F.when(F.col("n").isNotNull(), F.col("last_ts")).otherwise(F.col("shown_at"))
-        .alias("shown_at"),
-        F.when(F.col("n").isNotNull(), F.lit(False)).otherwise(F.col("converted"))
-        .alias("converted"))
+    """Starting compacted state plus the latest counters kept by the stream."""
+    latest = RunningTable(start.sparkSession, counters_path, ("user_id", "product")).before()
+    if latest is None:
+        return start
+    return fold_impressions(start, latest)

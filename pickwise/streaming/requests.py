@@ -7,14 +7,14 @@ counting any request twice.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pickwise.operators import serving as sv
-from pickwise.operators.feedback import PASS_THROUGH, fold_for_rules
-from pickwise.rules import DEFAULT_CREATIVE, RuleSet
+from pickwise.operators.fatigue import compact_state
+from pickwise.operators.feedback import serve_with_feedback
+from pickwise.rules import RuleSet
+from pickwise.streaming.batches import BatchResults, RunningTable
 
 REQUEST_SCHEMA = ("request_id bigint, user_id string, surface string, ts timestamp, "
                   "received_at timestamp")
@@ -67,72 +67,37 @@ RESPONSE_SCHEMA = ("request_id bigint, user_id string, surface string, error str
                    "product string, final_score double, health_tier string, "
                    "reason_tokens array<string>, creative_variant string, computed_at string, "
                    "shown_count_after int")
-STATE_SCHEMA = ("products array<string>, counts array<int>, shown_us array<bigint>, "
-                "converted array<boolean>")
-
-
-def _serve_group_fn(rules: RuleSet):
-    """The per-user stateful step for ``applyInPandasWithState``."""
-    fold = fold_for_rules(rules)
-    creative = {p.product: p.creative_variant for p in rules.policies}
-    default_creative = DEFAULT_CREATIVE
-
-    def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["received_us", "request_id"], kind="mergesort")
-        if state.exists:
-            products, counts, shown, conv = state.get
-            start = [{"product": p, "shown_count": c, "shown_us": s, "converted": v}
-                     for p, c, s, v in zip(products, counts, shown, conv)]
-        else:
-            start = pdf["start"].iloc[0]
-        rows = pdf.assign(start=[start] + [None] * (len(pdf) - 1),
-                          ts_us=pdf["ts_us"])
-        out = pd.concat(list(fold(iter([rows]))), ignore_index=True)
-        # Carry the counters forward: start plus this batch's winners, in order.
-        counters = {}
-        for e in (start if start is not None else []):
-            counters[e["product"]] = [e["shown_count"], e["shown_us"], bool(e["converted"])]
-        for product, after, ts in zip(out["product"], out["shown_count_after"], out["ts_us"]):
-            counters[product] = [int(after), int(ts), False]
-        names = sorted(counters)
-        state.update((names, [None if counters[n][0] is None else int(counters[n][0])
-                              for n in names],
-                      [None if counters[n][1] is None else int(counters[n][1]) for n in names],
-                      [bool(counters[n][2]) for n in names]))
-        out["error"] = None
-        out["creative_variant"] = [creative.get(p, default_creative) for p in out["product"]]
-        yield out[["request_id", "user_id", "surface", "error", "product", "final_score",
-                   "health_tier", "reason_tokens", "creative_variant", "computed_at",
-                   "shown_count_after"]]
-
-    return fn
-
-
-def serve_request_stream(requests: DataFrame, store_state: DataFrame, rules: RuleSet) -> DataFrame:
-    """Responses to a request stream, with per-user fatigue carried across micro-batches.
-
-    ``store_state`` is the static stored record per user with its starting
-    fatigue map (pickwise.operators.serving.store_with_state).  Each user's
-    requests within a micro-batch are served in (received_at, request_id)
-    order against the counters left by earlier batches; counters never
-    expire.  Requests that end in an error pass through without state.
+
+
+def serve_batches(requests: DataFrame, store: DataFrame, fatigue_state: DataFrame, rules: RuleSet,
+                  out: str, checkpoint: str, available_now: bool = True):
+    """Answer a request stream, with each user's fatigue carried from batch to batch.
+
+    Within a batch a user's requests are served in (received_at, request_id) order by the
+    ordered fold of batch serving, which sorts on disk and holds one user's
+    counters, never a user's requests.  ``<out>/responses`` keeps the answers of complete
+    batches, ``<out>/state`` the counters, which never expire.  A batch that is tried
+    again after a stop starts from the counters before it, so it gives the same answers.
     """
-    reqs = sv.validate_requests(requests.dropDuplicates(["request_id"]))
-    j = reqs.join(store_state, "user_id", "left")
-    answerable = F.expr("status = 'VALID' AND coalesce(size(candidates), 0) > 0")
-    todo = j.where(answerable).selectExpr(
-        *[c for c in PASS_THROUGH if c != "ts_us"], "surface_norm",
-        "unix_micros(ts) AS ts_us", "unix_micros(received_at) AS received_us",
-        "transform(candidates, c -> named_struct('product', c.product, "
-        "'pre_surface_score', c.pre_surface_score, 'reason_tokens', c.reason_tokens)) AS cands",
-        "transform(map_entries(state), e -> named_struct('product', e.key, "
-        "'shown_count', e.value.shown_count, 'shown_us', unix_micros(e.value.shown_at), "
-        "'converted', e.value.converted)) AS start")
-    served = todo.groupBy("user_id").applyInPandasWithState(
-        _serve_group_fn(rules), RESPONSE_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    errors = j.where(~answerable).withColumn("winner", F.lit(None).cast(
-        "struct<product:string,final_score:double,reason_tokens:array<string>>"))
-    err_rows = sv.respond(errors, rules).withColumn("shown_count_after", F.lit(None).cast("int"))
-    return served.unionByName(err_rows)
+    counters(requests.sparkSession, out).begin(compact_state(fatigue_state))
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        state, responses = counters(batch.sparkSession, out), BatchResults(batch.sparkSession, f"{out}/responses")
+        batch = batch.persist()  # read for answers and for errors
+        folder, served = responses.stage(serve_with_feedback(batch, store, state.before(batch_id), rules, order_by="received_at"))
+        batch.unpersist()
+        shown = served.where("error IS NULL").groupBy("user_id", "product").agg(
+            F.max("shown_count_after").alias("shown_count"), F.max_by("ts", "shown_count_after").alias("shown_at"), F.lit(False).alias("converted"))
+        state.add(batch_id, shown)
+        responses.commit(batch_id, folder)
+
+    writer = (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(serve)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def counters(spark: SparkSession, out: str) -> RunningTable:
+    """The fatigue counters that ``serve_batches`` keeps below ``out``."""
+    return RunningTable(spark, f"{out}/state", ("user_id", "product"))
