@@ -15,13 +15,13 @@ keeps them apart instead of copying the weighted sums into every use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.signals import (
-    EligibilityThresholds, cross_sell_lift_sql, eligibility_sql, signal_sql, trigger_boost_sql,
+    EligibilityThresholds, cross_sell_lift_sql, eligibility_sql, known_input, signal_sql, trigger_boost_sql,
 )
 from pickwise.functions.sqltext import dbl, text, ts_lit
 from pickwise.operators.fatigue import penalty_sql
@@ -41,11 +41,14 @@ class ScoringParams:
 
     ``as_of`` is a ``yyyy-MM-dd`` date or SQL text for a per-row date;
     ``fatigue_now`` is the instant the 24-hour recency window ends at.
+    ``own_signals`` are signal inputs of the caller's own, by the name that the
+    scorecard gives them: any Column over the user rows.  A null leaves the score alone.
     """
 
     as_of: str = "2026-04-08"
     thresholds: EligibilityThresholds = EligibilityThresholds()
     fatigue_now: str = "2026-04-08T00:00:00Z"
+    own_signals: dict[str, Column] = field(default_factory=dict)
 
 
 def _sig(inp: str) -> str:
@@ -105,8 +108,12 @@ def with_signal_inputs(users: DataFrame, rules: RuleSet, params: ScoringParams,
     preds = eligibility_sql(params.thresholds)
     boosts = trigger_boost_sql(params.as_of)
     lifts = cross_sell_lift_sql(params.as_of)
+    own = params.own_signals
+    if taken := [name for name in own if known_input(name)]:
+        raise ValueError(f"signal inputs that exist already: {taken}")
+    users = users.withColumns({f"own__{name}": value.cast("double") for name, value in own.items()})
     cols = ["user_id", "health_tier"]
-    cols += [f"{signal_sql(i, params.as_of)} AS {_sig(i)}" for i in rules.inputs()]
+    cols += [f"{f'own__{i}' if i in own else signal_sql(i, params.as_of)} AS {_sig(i)}" for i in rules.inputs()]
     for p in rules.products:
         cols.append(f"{preds.get(p, 'false')} AS elig__{p}")
         cols.append(f"{boosts.get(p, '0.0D')} AS boost__{p}")

@@ -24,7 +24,7 @@ from pickwise.operators.ranking import nest, rank_candidates, ranked_rows
 from pickwise.operators.scoring import (
     ScoringParams, score_candidates, score_inputs, signal_map, with_signal_inputs,
 )
-from pickwise.rules import PRODUCTS, RuleSet, load_rules, require_valid_rules, with_changes
+from pickwise.rules import PRODUCTS, RuleSet, load_rules, require_valid_rules, with_changes, with_signal
 from pickwise.sources.tables import read_rules, read_table
 
 AS_OF = "2026-04-08"
@@ -288,6 +288,24 @@ def recommend_top5_unheld(spark: SparkSession, folder: str) -> DataFrame:
     return _flat_ranked(rank_candidates(new), "rank", TOP5_FIELDS)
 
 
+def recommend_top5_own_signal(spark: SparkSession, folder: str, as_of: str = "2026-04-15", weight: float = 30.0) -> DataFrame:
+    """The top five when having clicked a product before ``as_of`` counts as one more signal for it.
+
+    The signal isn't one of the rule set's inputs: it comes from the click log and is handed to
+    scoring as a column per product.  Without a click it is null and changes nothing.
+    """
+    signals = with_signal(read_table(spark, folder, "scorecard_signals"), "clicked_before", "binary", weight)
+    policies = read_table(spark, folder, "product_policies")
+    require_valid_rules(signals, policies)
+    rules = load_rules(signals, policies)
+    clicks = read_table(spark, folder, "impression_clicks").where(F.col("clicked_at") < F.lit(f"{as_of}T00:00:00Z").cast("timestamp"))
+    shown = read_table(spark, folder, "impressions").where(F.col("product").isin(*rules.products))
+    clicked = shown.join(clicks, "impression_id", "left_semi").groupBy("user_id").agg(F.collect_set("product").alias("clicked"))
+    own = {f"clicked_before_{p}": F.when(F.array_contains("clicked", p), 1.0) for p in rules.products}
+    rows = users(spark, folder).join(clicked, "user_id", "left")
+    return _flat_ranked(ranked(spark, folder, rules=rules, user_rows=rows, params=ScoringParams(as_of=as_of, own_signals=own)), "rank", TOP5_FIELDS)
+
+
 def nested_results(spark: SparkSession, folder: str) -> DataFrame:
     """One record per customer with its ranked candidates (empty when none)."""
     r = ranked(spark, folder)

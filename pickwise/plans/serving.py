@@ -7,7 +7,7 @@ write them to a new folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.collections import elements
@@ -17,6 +17,7 @@ from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state, count_impressions, fold_impressions, known_products
 from pickwise.operators.feedback import serve_with_feedback
 from pickwise.operators.ordered import carry_last, gap_sessions
+from pickwise.operators.outcomes import compare_arms, outcome_rates
 from pickwise.operators.spread import join_spread
 from pickwise.plans.batch import ranked
 from pickwise.rules import PRODUCTS, SURFACES, RuleSet
@@ -220,32 +221,29 @@ def request_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) ->
             .drop("_sid"))
 
 
-def _requests_with_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests with the stored record version current at their time: request_id, user_id, ts, line_no, computed_at.
+def _with_version(spark: SparkSession, folder: str, events: DataFrame, event_id: str, version: Column) -> DataFrame:
+    """Events (user_id, ts, ...) with ``version``, a value of the stored record that was current at their time.
 
-    An as-of join without pairing every request with every version: record
-    versions and requests of a user are merged into one time-ordered list
-    (versions first on equal times, then by line_no) and each request takes
+    An as-of join without pairing every event with every version: record
+    versions and events of a user are merged into one time-ordered list
+    (versions first on equal times, then by line_no) and each event takes
     the last version before it with a running ``last(ignorenulls)``, computed
     per (user, hour) with a carry across hours so that one busy account does
     not land whole in one task.
     """
-    reqs = sv.distinct_requests(_requests(spark, folder)).where(F.col("user_id").isNotNull())
-    recs = read_table(spark, folder, "reco_records").where(F.col("user_id").isNotNull())
-    rec_rows = recs.select(
-        "user_id", F.expr(iso_instant_sql("computed_at")).alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("request_id"),
-        F.struct("line_no", "computed_at").alias("rec"), F.col("line_no").alias("ord"))
-    rec_rows = rec_rows.where(F.col("t").isNotNull())
-    req_rows = reqs.select(
-        "user_id", F.col("ts").alias("t"), F.lit(1).alias("kind"), "request_id",
-        F.lit(None).cast("struct<line_no:bigint,computed_at:string>").alias("rec"),
-        F.col("request_id").alias("ord"))
-    merged = carry_last(rec_rows.unionByName(req_rows), ["user_id"], "t", ["kind", "ord"],
-                        F.col("rec"), "cur", null_keys=False)
-    return merged.where(F.col("kind") == 1).select(
-        "request_id", "user_id", F.col("t").alias("ts"), F.col("cur.line_no").alias("line_no"),
-        F.col("cur.computed_at").alias("computed_at"))
+    recs = read_table(spark, folder, "reco_records").select(
+        "user_id", F.expr(iso_instant_sql("computed_at")).alias("ts"), F.lit(0).alias("kind"), F.col("line_no").alias("ord"), version.alias("rec"))
+    others = [c for c in events.columns if c not in ("user_id", "ts")]
+    rows = events.select("user_id", "ts", F.lit(1).alias("kind"), F.col(event_id).alias("ord"), F.struct(*others).alias("event"))
+    both = recs.where(F.col("ts").isNotNull()).unionByName(rows, allowMissingColumns=True).where(F.col("user_id").isNotNull())
+    merged = carry_last(both, ["user_id"], "ts", ["kind", "ord"], F.col("rec"), "version", null_keys=False)
+    return merged.where(F.col("kind") == 1).select("user_id", "ts", "event.*", "version")
+
+
+def _requests_with_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests with the stored record version current at their time: request_id, user_id, ts, line_no, computed_at."""
+    reqs = sv.distinct_requests(_requests(spark, folder)).select("request_id", "user_id", "ts")
+    return _with_version(spark, folder, reqs, "request_id", F.struct("line_no", "computed_at")).select("request_id", "user_id", "ts", "version.*")
 
 
 def request_record_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,13 +389,31 @@ def surface_ctr_daily(spark: SparkSession, folder: str) -> DataFrame:
     counts once, on its own day.
     """
     imp = read_table(spark, folder, "impressions").dropDuplicates(["impression_id"])
-    acted = read_table(spark, folder, "impression_clicks").groupBy("impression_id").agg(
-        F.max("clicked_at").isNotNull().alias("clicked"), F.max("converted_at").isNotNull().alias("converted"))
-    return (imp.join(acted, "impression_id", "left").groupBy(utc_day(F.col("ts")).alias("day"), "surface")
-            .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicked"),
-                 F.count_if("converted").alias("converted"))
-            .withColumns({"ctr": F.col("clicked") / F.col("impressions"),
-                          "conversion_rate": F.col("converted") / F.col("impressions")}))
+    return outcome_rates(imp, read_table(spark, folder, "impression_clicks"), utc_day(F.col("ts")).alias("day"), "surface")
+
+
+def propensity_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Click and conversion rates per product and band of ten points of the propensity that was stored when it was shown.
+
+    Impressions without a stored score of that time for their product are left out.
+    """
+    scores = F.transform("candidates", lambda c: F.struct(c["product"].alias("product"), c["propensity_score"].alias("score")))
+    shown = _valid_impressions(spark, folder).select("impression_id", "user_id", "product", "ts")
+    known = _with_version(spark, folder, shown, "impression_id", F.struct(scores.alias("scores")))
+    own = F.try_element_at(F.filter("version.scores", lambda c: c["product"] == F.col("product")), F.lit(1))["score"]
+    banded = known.withColumn("score", own).where("abs(score) < double('inf')")  # NaN is greater
+    band = (F.floor(F.col("score") / 10) * 10).cast("int").alias("band")
+    return outcome_rates(banded, read_table(spark, folder, "impression_clicks"), "product", band)
+
+
+def rule_experiment_readout(spark: SparkSession, folder: str, salt: str = "rules_b:") -> DataFrame:
+    """Click and conversion rates of both arms of a rule experiment per surface, and how sure their difference is.
+
+    A user is in arm B if the first bit of the SHA-256 hash of ``salt`` and the user's id is set.
+    """
+    in_b = F.substring(F.sha2(F.concat(F.lit(salt), F.col("user_id")), 256), 1, 1) >= "8"
+    imp = read_table(spark, folder, "impressions").dropDuplicates(["impression_id"])
+    return compare_arms(imp, read_table(spark, folder, "impression_clicks"), in_b)
 
 
 def fatigue_saturation(spark: SparkSession, folder: str) -> DataFrame:

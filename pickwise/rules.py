@@ -263,3 +263,11 @@ def with_changes(signals: DataFrame, policies: DataFrame, priorities: dict[str,
     for (product, signal), value in weights.items():
         weight = F.when((F.col("product") == product) & (F.col("signal") == signal), F.lit(value)).otherwise(weight)
     return signals.withColumn("weight", weight), policies.withColumn("priority", priority)
+
+
+def with_signal(signals: DataFrame, name: str, kind: str, weight: float) -> DataFrame:
+    """The scorecards with one more signal each, after the last; its input is ``<name>_<product>``."""
+    last = signals.groupBy("product").agg(F.max("position").alias("last"))
+    return signals.unionByName(last.select(
+        "product", (F.col("last") + 1).alias("position"), F.lit(name).alias("signal"), F.concat_ws("_", F.lit(name), "product").alias("input"),
+        F.lit(kind).alias("kind"), F.lit(weight).alias("weight")), allowMissingColumns=True)
