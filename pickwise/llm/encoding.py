@@ -43,17 +43,20 @@ class TextEncoder:
     A byte-level tokenizer splits before each space that follows a non-space, so
     a text's ids are those of its space-separated words in a row.  Texts with
     white space after a space, and other kinds of tokenizer, are encoded in one piece.
-    Strings of special tokens inside a text are ordinary text.
+    With ``special_tokens``, the string of a special token in a text becomes that
+    token, as the tokenizer does by itself; otherwise it is ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS, special_tokens: bool = False):
         self._remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._added = [t.content for t in added if special_tokens or not t.special]
         split = self.tokenizer.pre_tokenizer
         tokens = self.tokenizer.get_vocab()
         self._by_word = (
@@ -114,7 +117,7 @@ class TextEncoder:
         if len(self._known) > self._remembered:  # the words met first are the frequent ones
             for word in list(self._known)[self._remembered // 2 :]:
                 del self._known[word]
-        known, whole = self._known, [not self._by_word or _LOOSE.search(t) is not None for t in texts]
+        known, whole = self._known, [not self._by_word or _LOOSE.search(t) is not None or any(a in t for a in self._added) for t in texts]
         words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
         first = iter(self._encode([t if w else ws[0] for t, w, ws in zip(texts, whole, words)]))
         found = [list(map(known.get, ws[1:])) for ws in words]
@@ -131,9 +134,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return TextEncoder(path, remembered)
+def encoder(path: str, remembered: int = REMEMBERED_WORDS, special_tokens: bool = False) -> TextEncoder:
+    """One encoder per worker process, tokenizer file and setting."""
+    return TextEncoder(path, remembered, special_tokens)
 
 
 def ids_checksum(ids: Column) -> Column:

@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, token
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path, remembered_words).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path, remembered_words, special_tokens=True).encode, np.array([end_id], "<u4").tobytes()
         packer, first = HarmonicPacker(capacity), TaskContext.get().partitionId() << 36
         held: dict[int, list] = {}  # documents with pieces that wait for a sequence: id, ids, tokens waiting
         seen = 0

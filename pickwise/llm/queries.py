@@ -47,9 +47,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents' token ids as indexed shards, and describe each document from the files."""
-    manifest = token_shards.write_shards(_table(spark, folder, "documents"), new_work_dir(spark, "tokens"))
-    read = token_shards.read_shards(manifest)
+    """Write all documents' token ids as indexed shards, and describe each document as its id finds it there."""
+    docs = _table(spark, folder, "documents")
+    manifest = token_shards.write_shards(docs, new_work_dir(spark, "tokens"))
+    read = token_shards.find_documents(manifest, docs.select("doc_id"))
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), ids_checksum(F.col("ids")).alias("ids_crc32"))
 
 

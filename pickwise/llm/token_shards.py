@@ -3,12 +3,13 @@
 A shard is one file: a header, the documents' keys and bounds, a minimal perfect
 hash over its keys with a fingerprint for each, and the raw ids.  Shards follow
 the order of doc_id, so the ids of a corpus can be read as one long array.  A
-manifest table lists the shards that finished tasks wrote; files of lost or
-repeated attempts aren't in it.
+manifest table lists the shards that finished tasks wrote, with the keys they span;
+files of lost or repeated attempts aren't in it.
 
 Layout, all little-endian: eight int64 (format, documents, keys, nulls, id bytes,
 levels, bits, ids), then int64 keys, int64 bounds, int64 level sizes, packed bits
-of all levels, int32 fingerprints, int32 first document of each key, ids.
+of all levels, then by number of key: int32 fingerprints, int32 first documents,
+int32 counts of documents; ids.
 """
 
 from __future__ import annotations
@@ -17,18 +18,23 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.encoding import default_tokenizer, encoder
-from pickwise.llm.text import mix, slices, text_or_empty
+from pickwise.llm.text import PIECE_BYTES, mix, slices, text_or_empty
 
-FORMAT = 0x31534B54
+FORMAT = 0x32534B54
 #: Ids in one shard; a task starts another file beyond it.
 SHARD_IDS = 16 << 20
+#: Ids that are read from a shard at once, unless one document has more.
+READ_IDS = 1 << 20
+#: Tasks that look documents up, at most.
+LOOKUP_TASKS = 10_000
+
+DOCUMENTS = "doc_id long, start long, ids binary"
 
 
 def _level_hash(keys: np.ndarray, level: int) -> np.ndarray:
@@ -78,11 +84,11 @@ def _shard_bytes(keys: list, ids: list[bytes], width: int) -> list[bytes]:
     nulls = sum(k is None for k in keys)
     numbers = np.array([k for k in keys if k is not None], "<i8")
     bounds = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype("<i8")
-    distinct, first = np.unique(numbers, return_index=True)
+    distinct, first, count = np.unique(numbers, return_index=True, return_counts=True)
     index = PerfectHash.build(distinct)
     order = np.argsort(index(distinct)) if len(distinct) else np.zeros(0, np.int64)
     header = np.array([FORMAT, len(keys), len(distinct), nulls, width, len(index.sizes), len(index.bits), bounds[-1]], "<i8")
-    parts = [header, numbers, bounds, index.sizes.astype("<i8"), np.packbits(index.bits), fingerprints(distinct)[order], (first[order] + nulls).astype("<i4")]
+    parts = [header, numbers, bounds, index.sizes.astype("<i8"), np.packbits(index.bits), fingerprints(distinct)[order], (first[order] + nulls).astype("<i4"), count[order].astype("<i4")]
     return [*(p.tobytes() for p in parts), *(np.frombuffer(i, "<u4").astype(f"<u{width}").tobytes() for i in ids)]
 
 
@@ -100,7 +106,7 @@ class Shard:
         self.bounds = take(self.documents + 1, "<i8")
         sizes = take(levels, "<i8")
         self._hash = PerfectHash(sizes, np.unpackbits(take(-(-bits // 8), np.uint8), count=bits).astype(bool))
-        self._prints, self._first = take(keys, "<i4"), take(keys, "<i4")
+        self._prints, self._first, self._count = take(keys, "<i4"), take(keys, "<i4"), take(keys, "<i4")
         self._payload = self._file.tell()
 
     def key(self, document: int) -> int | None:
@@ -112,51 +118,74 @@ class Shard:
         self._file.seek(self._payload + low * self.width)
         return np.frombuffer(self._file.read((high - low) * self.width), f"<u{self.width}").astype("<u4")
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first document of each key that the shard holds, and one past its last; the others are left out.
+
+        Takes the same time a key for any shard size.  The fingerprint turns most
+        absent keys away, the stored key the rest.
+        """
+        at = self._hash(keys)
+        held = np.flatnonzero(at >= 0)
+        held = held[self._prints[at[held]] == fingerprints(keys[held])]
+        first = self._first[at[held]].astype(np.int64)
+        same = self.keys[first - self.nulls] == keys[held]
+        return first[same], (first + self._count[at[held]])[same]
+
     def lookup(self, key: int) -> np.ndarray | None:
-        """Ids of the first document with this key, or None; takes the same time for any shard size."""
-        at = int(self._hash(np.array([key], np.int64))[0])
-        if at < 0 or self._prints[at] != fingerprints(np.array([key], np.int64))[0]:
-            return None
-        return self.read(int(self._first[at]), int(self._first[at]) + 1)
+        """Ids of the first document with this key, or None."""
+        first, _ = self.find(np.array([key], np.int64))
+        return self.read(int(first[0]), int(first[0]) + 1) if len(first) else None
+
+    def rows(self, start: int, end: int) -> Iterator[tuple[int | None, int, bytes]]:
+        """Key, ids before it in the shard, and ids of documents start..end-1."""
+        while start < end:
+            stop = int(np.searchsorted(self.bounds, self.bounds[start] + READ_IDS, side="right")) - 1
+            stop = min(end, max(start + 1, stop))
+            raw, low = self.read(start, stop).tobytes(), int(self.bounds[start])
+            for document in range(start, stop):
+                a, b = int(self.bounds[document]), int(self.bounds[document + 1])
+                yield self.key(document), a, raw[4 * (a - low) : 4 * (b - low)]
+            start = stop
 
     def close(self) -> None:
         self._file.close()
 
 
-def write_shards(docs: DataFrame, folder: str, end_id: int = 0, tokenizer: str | None = None) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, end_id: int = 0, tokenizer: str | None = None, shard_ids: int = SHARD_IDS) -> DataFrame:
     """Write the ids of ``docs`` (integer doc_id, text) below ``folder``, a new folder; returns the manifest.
 
     Documents follow ascending doc_id, null first; rows with one id are ordered by
     a hash of their text.  Null and empty texts consist of the end id.  An empty
-    table has an empty manifest.
+    table has an empty manifest.  A special token's string in a text becomes that token.
     """
     path = tokenizer or default_tokenizer()
     data = f"{folder}/shards"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, waiting, orders = [], [], 0, []
 
-        def flush() -> pd.DataFrame:
+        def flush() -> pa.RecordBatch:
             uri = f"{data}/{uuid4().hex}.ids"
             system, target = fs.FileSystem.from_uri(uri)
             system.create_dir(target.rpartition("/")[0], recursive=True)
             with system.open_output_stream(target) as out:
                 for part in _shard_bytes(keys, ids, width):
                     out.write(part)
-            row = pa.RecordBatch.from_pydict({"path": [uri], "first_key": pa.array([keys[0]], pa.int64()), "first_order": pa.array([orders[0]], pa.int64()), "documents": [len(keys)], "ids": [waiting]})
+            first, last = pa.array([keys[0]], pa.int64()), pa.array([keys[-1]], pa.int64())
+            row = pa.RecordBatch.from_pydict({"path": [uri], "first_key": first, "last_key": last, "first_order": pa.array([orders[0]], pa.int64()), "documents": [len(keys)], "ids": [waiting]})
             keys.clear(), ids.clear(), orders.clear()
             return row
 
-        encode, end = encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path, special_tokens=True), np.array([end_id], "<u4").tobytes()
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=min(PIECE_BYTES, shard_ids)):
                 keys += piece.column("doc_id").to_pylist()
                 orders += piece.column("text_order").to_pylist()
                 new = [i + end for i in encode.encode(piece.column("text").to_pylist())]
                 ids += new
                 waiting += sum(len(i) for i in new) // 4
-                if waiting >= SHARD_IDS:
+                if waiting >= shard_ids:
                     yield flush()
                     waiting = 0
         if keys:
@@ -165,31 +194,97 @@ def write_shards(docs: DataFrame, folder: str, end_id: int = 0, tokenizer: str |
     text = text_or_empty(docs)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_order"))
     ordered = ordered.repartitionByRange("doc_id", "text_order").sortWithinPartitions("doc_id", "text_order")
-    ordered.mapInArrow(write, "path string, first_key long, first_order long, documents long, ids long").write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(write, "path string, first_key long, last_key long, first_order long, documents long, ids long").write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.parquet(f"{folder}/manifest")
 
 
-def read_shards(manifest: DataFrame) -> DataFrame:
-    """Every document of the shards: doc_id, start (ids before it in the corpus), ids."""
+def _in_order(manifest: DataFrame) -> DataFrame:
+    """The shards of a manifest with their number in the corpus and the ids before them."""
     in_order = Window.orderBy(F.col("first_key").asc_nulls_first(), "first_order")
     before = F.sum("ids").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = manifest.select("path", F.coalesce(before, F.lit(0)).alias("before"))
+    return manifest.withColumn("shard", F.row_number().over(in_order) - 1).withColumn("before", F.coalesce(before, F.lit(0)))
+
+
+def _batches(rows: Iterator[tuple[int | None, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[2]) + 64
+        if size >= 4 * READ_IDS:
+            yield _batch(waiting)
+            waiting, size = [], 0
+    yield _batch(waiting)
+
+
+def _batch(rows: list[tuple[int | None, int, bytes]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "ids"])
+
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+def read_shards(manifest: DataFrame) -> DataFrame:
+    """Every document of the shards: doc_id, start (ids before it in the corpus), ids."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, bytes]]:
         for batch in batches:
             for uri, before in zip(batch.column("path").to_pylist(), batch.column("before").to_pylist()):
                 shard = Shard(uri)
-                start = 0
-                while start < shard.documents:
-                    stop = max(start + 1, int(np.searchsorted(shard.bounds, shard.bounds[start] + (1 << 20), side="right")) - 1)
-                    raw, low = shard.read(start, stop).tobytes(), int(shard.bounds[start])
-                    cuts = [4 * (int(b) - low) for b in shard.bounds[start : stop + 1]]
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([shard.key(d) for d in range(start, stop)], pa.int64()),
-                        "start": pa.array(shard.bounds[start:stop] + before, pa.int64()),
-                        "ids": pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    })
-                    start = stop
+                yield from ((key, before + start, ids) for key, start, ids in shard.rows(0, shard.documents))
                 shard.close()
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return _in_order(manifest).select("path", "before").repartition("path").mapInArrow(lambda batches: _batches(rows(batches)), DOCUMENTS)
+
+
+def find_documents(manifest: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``keys``, as ``read_shards`` returns them, by the shards' indexes.
+
+    Every document of a repeated id is found, and those without one if ``keys``
+    holds a null.  Repeated keys count once; unknown ones find nothing.  Tasks know the
+    first and last key of every shard (16 bytes for millions of ids), so a key
+    goes only to the shards that can hold it.
+    """
+    placed = _in_order(manifest)
+    spans = placed.orderBy("shard").select("first_key", "last_key").toArrow()
+    lowest = np.iinfo(np.int64).min  # stands for null, which comes first
+    first, last = (column.fill_null(lowest).to_numpy() for column in spans.columns)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column(0)
+            values = wanted.fill_null(lowest).to_numpy(zero_copy_only=False)
+            low, high = np.searchsorted(last, values, side="left"), np.searchsorted(first, values, side="right")
+            count = np.maximum(high - low, 0)
+            shard = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), wanted.take(pa.array(np.repeat(np.arange(len(values)), count)))], ["shard", "key"])
+
+    def ranges(shard: Shard, wanted: pa.Array) -> Iterator[tuple[int, int]]:
+        """Documents of the keys, neighbours together."""
+        starts, ends = shard.find(wanted.drop_null().to_numpy(zero_copy_only=False))
+        if wanted.null_count and shard.nulls:
+            starts, ends = np.append(starts, 0), np.append(ends, shard.nulls)
+        order = np.argsort(starts)
+        starts, ends = starts[order], ends[order]
+        apart = starts[1:] != ends[:-1]
+        return zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()) if len(starts) else iter(())
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, bytes]]:
+        shard, uri = None, None
+        for batch in batches:
+            paths = batch.column("path").dictionary_encode()
+            codes = paths.indices.to_numpy()
+            cuts = np.flatnonzero(np.diff(codes, prepend=-1, append=-1)) if len(codes) else []
+            for a, b in zip(cuts, cuts[1:]):
+                if paths[a].as_py() != uri:
+                    if shard:
+                        shard.close()
+                    uri = paths[a].as_py()
+                    shard = Shard(uri)
+                before = batch.column("before")[a].as_py()
+                for start, end in ranges(shard, batch.column("key").slice(a, b - a)):
+                    yield from ((key, before + at, ids) for key, at, ids in shard.rows(start, end))
+        if shard:
+            shard.close()
+
+    routed = keys.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().mapInArrow(route, "shard long, key long")
+    found = routed.join(placed.select("shard", "path", "before"), "shard").select("path", "before", "key")
+    dealt = found.repartition(max(1, min(len(spans), LOOKUP_TASKS)), "path").sortWithinPartitions("path", "key")
+    return dealt.mapInArrow(lambda batches: _batches(rows(batches)), DOCUMENTS)
