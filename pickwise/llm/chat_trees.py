@@ -22,9 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.encoding import default_tokenizer, encoder
-
-#: Turns by which conversations are sorted; ones that share more still share these.
-SORTED_TURNS = 32
+from pickwise.llm.text import written
 
 _CONTROL = re.compile(r"\\|#{3,}|</turn>")
 _TURN = re.compile(r"### ((?:[^:\\]|\\.)*): (.*?)</turn>\n", re.DOTALL)
@@ -79,9 +77,12 @@ def build_trees(turns: DataFrame, learn_role: str = "assistant", tokenizer: str
     own = Window.partitionBy("conv_id")
     clean = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
     numbered = clean.withColumn("place", F.row_number().over(own.orderBy("turn", "role", "text")))
-    first = F.collect_list(F.when(F.col("place") <= SORTED_TURNS, F.struct("place", F.xxhash64("role", "text").alias("hash"))))
-    keyed = numbered.withColumn("path", F.sort_array(first.over(own))["hash"])
-    ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id", "place").select("conv_id", "place", "role", "text")
+    # Only 8 bytes a turn are gathered to sort whole conversations; the texts follow by their rank.
+    turn = F.struct("place", F.xxhash64("role", "text").alias("hash"))
+    paths = numbered.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["hash"].alias("path"))
+    ranked = written(paths.orderBy("path", "conv_id").select(F.col("conv_id").alias("ranked_id"), F.monotonically_increasing_id().alias("rank")), "ranks")
+    placed = numbered.join(ranked, F.col("conv_id").eqNullSafe(F.col("ranked_id")))
+    ordered = placed.repartitionByRange("rank").sortWithinPartitions("rank", "place").select("conv_id", "place", "role", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path).encode
