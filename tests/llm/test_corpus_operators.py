@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pickwise.llm import boosted_trees, chat_trees, decision_list, decontaminate, maxent, near_duplicates, packing, repeated_passages, token_shards, toxicity
 from pickwise.llm.components import connected
@@ -78,6 +79,10 @@ def test_word_by_word_encoding_equals_whole_texts():
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 30))) for _ in range(5000)]
     texts += ["it's x's", "a.\nB c", "\n", " a", "<|endoftext|> x", prose(rng, 500)]
     assert encoder.encode(texts) == encoder._encode(texts)
+    plain = Tokenizer.from_file(default_tokenizer())
+    texts += ["x <|endoftext|> y", "a b<|endoftext|>c d"]
+    whole = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert TextEncoder(default_tokenizer(), special_tokens=True).encode(texts) == whole
 
 
 def test_token_files_return_every_document(spark, docs, empty, odd_rows, tmp_path):
@@ -94,6 +99,30 @@ def test_token_files_return_every_document(spark, docs, empty, odd_rows, tmp_pat
     assert token_shards.read_shards(token_shards.write_shards(empty, str(tmp_path / "none"))).count() == 0
 
 
+def test_documents_are_found_by_their_keys(spark, tmp_path):
+    rng = random.Random(8)
+    ids = [None, None, *range(0, 60, 2), *[7] * 30, -(2**63), 2**62 + 1]
+    manifest = token_shards.write_shards(spark.createDataFrame([(i, prose(rng, 5)) for i in ids], DOCS), str(tmp_path / "tokens"), shard_ids=40)
+    assert manifest.where("first_key <= 7 and last_key >= 7").count() > 2
+    every = as_rows(token_shards.read_shards(manifest))
+    assert as_rows(token_shards.find_documents(manifest, spark.createDataFrame([(i,) for i in ids], "doc_id long"))) == every
+    for wanted in ([7, 7, 9, 4], [None], [2**62 + 1, 2**62, 61, -5], [-(2**63)]):
+        found = token_shards.find_documents(manifest, spark.createDataFrame([(i,) for i in wanted], "doc_id long"))
+        assert as_rows(found) == [r for r in every if r[0] in wanted]
+    none = token_shards.write_shards(spark.createDataFrame([], DOCS), str(tmp_path / "none"))
+    assert token_shards.find_documents(none, spark.createDataFrame([(1,)], "doc_id long")).count() == 0
+
+
+def test_no_absent_key_is_taken_for_a_stored_one(tmp_path):
+    keys = list(range(200_000))
+    path = tmp_path / "one.ids"
+    path.write_bytes(b"".join(token_shards._shard_bytes(keys, [bytes(4)] * len(keys), 2)))
+    shard = token_shards.Shard(f"file://{path}")
+    assert shard.lookup(50174208) is None  # has the fingerprint of a stored key
+    starts, ends = shard.find(np.arange(-(10**6), 10**6))
+    assert starts.tolist() == keys and (ends - starts == 1).all()
+
+
 def test_perfect_hash_numbers_every_key():
     keys = np.unique(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 50_000))
     assert sorted(token_shards.PerfectHash.build(keys)(keys)) == list(range(len(keys)))
@@ -278,10 +307,11 @@ def test_components_of_paths_and_stars(spark, links_per_task):
     assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 130)}
 
 
-def test_leaks_equal_a_plain_search(spark, docs, empty, odd_rows):
+def test_leaks_equal_a_plain_search(spark, docs, empty, odd_rows, monkeypatch):
     long = odd_rows[9][1].split()
     items = [(1, " ".join(long[5:30]).upper()), (2, "aaaa"), (3, None), (4, "..."), (5, " - ".join(odd_rows[10][1].split()[:10])), (6, "Not in any text at all")]
-    report = decontaminate.leak_report(docs, spark.createDataFrame(items, "item_id long, text string"))
+    items_table = spark.createDataFrame(items, "item_id long, text string")
+    report = decontaminate.leak_report(docs, items_table)
 
     def words(text):
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
@@ -302,6 +332,8 @@ def test_leaks_equal_a_plain_search(spark, docs, empty, odd_rows):
     got = report.select("doc_id", "n_words", F.expr("aggregate(spans, 0, (n, s) -> n + s.end - s.start)"), "items")
     assert as_rows(got) == sorted(expected, key=str)
     assert decontaminate.leak_report(empty, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    assert as_rows(decontaminate.leak_report(docs, items_table)) == as_rows(report)
 
 
 def test_conversations_survive_their_format(spark):
@@ -320,6 +352,15 @@ def test_conversations_survive_their_format(spark):
     assert all(r["position"] == sum(s["end"] - s["start"] for s in r["attends"]) for r in steps)
 
 
+def test_long_shared_beginnings_are_stored_once(spark):
+    # Made-up conversations: the second leaves the others after 32 turns, they part after 40.
+    texts = {1: [*map(str, range(40)), "a"], 2: [*map(str, range(32)), "b"], 3: [*map(str, range(40)), "c"]}
+    turns = [(c, k, "user", t) for c, ts in texts.items() for k, t in enumerate(ts)]
+    trees = written(chat_trees.build_trees(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")), "trees")
+    assert trees.where("ids is not null").count() == 43
+    assert {r["conv_id"]: [t["text"] for t in r["turns"]] for r in chat_trees.read_trees(trees).collect()} == texts
+
+
 def test_decision_list_finds_planted_rules(spark, empty):
     rng = random.Random(2)
     good = [(k, prose(rng, 80) + ".") for k in range(150)]
