@@ -8,7 +8,7 @@ so the penalty of every candidate is a lookup inside the user's row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.rules import PRODUCTS
@@ -121,3 +121,23 @@ def fold_impressions(start: DataFrame, counts: DataFrame, clear_converted: bool
         F.when(F.col("n").isNotNull() & F.lit(clear_converted), F.lit(False))
         .otherwise(F.coalesce("converted", F.lit(False)))
         .alias("converted"))
+
+
+def with_exposure(impressions: DataFrame, state: DataFrame) -> DataFrame:
+    """Each impression with ``shown_before``, how often its user had seen the product, and ``last_shown``, when last.
+
+    Both go on from the compacted ``state``.  Impressions are put in order within an
+    hour, and hours within a user and product, so a pair with very many
+    impressions is spread over tasks.
+    """
+    pair = ["user_id", "product"]
+    by_hour = impressions.withColumn("hour", F.coalesce(F.date_trunc("hour", "ts"), F.lit("0001-01-01").cast("timestamp")))
+    earlier = Window.partitionBy(*pair).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = by_hour.groupBy(*pair, "hour").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("latest"))
+    starts = hours.join(state.select(*pair, "shown_count", "shown_at"), pair, "left").select(
+        *pair, "hour", (F.coalesce("shown_count", F.lit(0)) + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("count_start"),
+        F.coalesce(F.max("latest").over(earlier), "shown_at").alias("last_start"))
+    own = Window.partitionBy(*pair, "hour").orderBy("ts", "impression_id")
+    placed = by_hour.withColumns({"place": F.row_number().over(own) - 1, "last_here": F.lag("ts").over(own)})
+    return placed.join(starts, [*pair, "hour"]).select(
+        *impressions.columns, (F.col("count_start") + F.col("place")).alias("shown_before"), F.coalesce("last_here", "last_start").alias("last_shown"))

@@ -19,6 +19,7 @@ from pickwise.functions.collections import elements
 from pickwise.functions.parsing import iso_date, trim_control
 from pickwise.functions.signals import eligibility_predicates, signal_value
 from pickwise.functions.sqltext import text
+from pickwise.operators.drift import daily_drift
 from pickwise.operators.fatigue import state_by_user
 from pickwise.operators.ranking import nest, rank_candidates, ranked_rows
 from pickwise.operators.scoring import (
@@ -94,6 +95,14 @@ def scoring_signals(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Dat
     return u.select("user_id", F.inline(pairs))
 
 
+def scoring_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each rule input moved from one processing day to the next, to notice a changed feed before it changes results."""
+    daily = clean_typed(latest_snapshot(read_table(spark, folder, "user_features").where("date_processed IS NOT NULL"), per_day=True), ("date_processed",))
+    next_day = "date_add(date_processed, 1)"
+    pairs = F.array(*(F.struct(F.lit(i).alias("input"), signal_value(i, next_day).cast("double").alias("value")) for i in read_rules(spark, folder).inputs()))
+    return daily_drift(daily.select("date_processed", F.inline(pairs)))
+
+
 BILL_TYPES = (("BROADBAND", "broadband_flag", "broadband_recency"),
               ("DTH", "dth_flag", "dth_recency"),
               ("ELECTRICITY", "electricity_flag", "electricity_recency"),

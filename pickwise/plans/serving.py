@@ -14,7 +14,7 @@ from pickwise.functions.collections import elements
 from pickwise.functions.parsing import ISO_INSTANT_TEXT, iso_instant_text, utc_day
 from pickwise.functions.sqltext import text
 from pickwise.operators import serving as sv
-from pickwise.operators.fatigue import compact_state, count_impressions, fold_impressions, known_products
+from pickwise.operators.fatigue import compact_state, count_impressions, fold_impressions, known_products, with_exposure
 from pickwise.operators.feedback import serve_with_feedback
 from pickwise.operators.ordered import carry_last, gap_sessions
 from pickwise.operators.outcomes import compare_arms, outcome_rates
@@ -406,6 +406,18 @@ def propensity_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_rates(banded, read_table(spark, folder, "impression_clicks"), "product", band)
 
 
+def fatigue_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Click and conversion rates by how often a product had been shown to the user, and whether within the last day.
+
+    Counts end at the product's impression cap.  The rates tell where to set caps and penalties.
+    """
+    caps = F.create_map(*(F.lit(v) for p in read_rules(spark, folder).policies for v in (p.product, int(p.max_impressions))))
+    shown = with_exposure(clean_impressions(spark, folder).where("valid"), fatigue_state_compaction(spark, folder))
+    recent = F.coalesce(F.col("last_shown") > F.col("ts") - F.expr("INTERVAL 24 HOURS"), F.lit(False))
+    grouped = shown.withColumns({"shown_before": F.least("shown_before", caps[F.col("product")]).cast("int"), "recent": recent})
+    return outcome_rates(grouped, read_table(spark, folder, "impression_clicks"), "product", "shown_before", "recent")
+
+
 def rule_experiment_readout(spark: SparkSession, folder: str, salt: str = "rules_b:") -> DataFrame:
     """Click and conversion rates of both arms of a rule experiment per surface, and how sure their difference is.
 
