@@ -18,6 +18,7 @@ from pickwise.sources.tables import read_rules, read_table, stream_path
 from pickwise.streaming import impressions as imp
 from pickwise.streaming import requests as rq
 from pickwise.streaming.batches import BatchResults
+from pickwise.streaming.outcomes import read_events, settle_outcomes
 
 
 def run_hourly_request_counts(spark: SparkSession, source: str,
@@ -60,3 +61,16 @@ def serve_request_stream(spark: SparkSession, folder: str, work: str | None = No
                          read_rules(spark, folder), work, f"{work}/checkpoint")
     q.awaitTermination()
     return BatchResults(spark, f"{work}/responses").load(rq.RESPONSE_SCHEMA)
+
+
+def impression_outcome_stream(spark: SparkSession, folder: str, work: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whether each impression was converted, clicked or neither, from both logs read as streams.
+
+    Impressions whose window is still open when the input ends are returned with
+    their outcome so far, but stay open for a later run with the same ``work``.
+    """
+    work = work or new_work_dir(spark, "impression-outcomes")
+    events = read_events(spark, stream_path(folder, "impressions"), stream_path(folder, "impression_clicks"), max_files_per_trigger)
+    log = settle_outcomes(events, f"{work}/outcomes", f"{work}/checkpoint")
+    return log.settled().unionByName(log.waiting())
