@@ -18,14 +18,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pickwise.llm.statistics import labelled_sample
 from pickwise.llm.text import text_or_empty, written
 
 #: Labelled documents that words and weights are learned from, at most.
 SAMPLE_ROWS = 20_000
-#: Candidate terms that are compared between toxic and other documents, at most.
-CANDIDATE_TERMS = 50_000
 
 #: Function words that change what an insult means, in the languages of the corpus.
 TARGETS = "you your you're he she they him her them du dich ihr sie tu toi vous usted ustedes eres".split()
@@ -35,6 +34,7 @@ THREATS = "kill hurt stab strangle töten umbringen tuer frapper matar golpear".
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _ENDS = ".!?;\n"
+_END = re.compile(f"[{_ENDS}]")
 
 Machine = dict[tuple[int, str], tuple[int, str]]
 
@@ -114,10 +114,10 @@ def match_text(text: str, terms: tuple[tuple[str, float], ...]) -> np.ndarray:
         if start < done or (start and text[start - 1].isalpha()) or (whole and end + 1 < len(text) and text[end + 1].isalpha()):
             continue
         low = max(text.rfind(c, done, start) for c in _ENDS) + 1
-        ends = [k for k in (text.find(c, end, end + 2000) for c in _ENDS) if k >= 0]
-        high = min(ends, default=min(len(text), end + 2000))
+        after = _END.search(text, end)
+        high = after.start() if after else len(text)
         state = 0
-        for word in _WORD.findall(text, max(low, done, start - 2000), high):
+        for word in (m[0] for m in _WORD.finditer(text, max(low, done), high)):
             weight = weights.get(word) or max((weights.get(word[:n] + "*", 0.0) for n in (4, 5, 6)), default=0.0)
             state, mark = GRAMMAR.get((state, "insult" if weight else classes.get(word, "")), (0, ""))
             if mark.endswith(("insult", "threat")):
@@ -160,28 +160,26 @@ def fit_weights(matches: np.ndarray, labels: np.ndarray, strength: float = 2.0)
 
 
 def train_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grammar:
-    """Learn terms and weights from the ``toxic`` labels of a bounded sample.  Without toxic documents no term is learned."""
-    sample = written(labelled_sample(docs, labels, "toxic", sample_rows).dropDuplicates(["text"]), "labelled")
+    """Learn terms and weights from the ``toxic`` labels of a bounded sample.  Without toxic documents no term is learned.
 
-    def count(wanted: frozenset | None):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                found = Counter()
-                for text in rows["text"]:
-                    terms = terms_of(text or "")
-                    found.update(terms if wanted is None else terms & wanted)
-                yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+    Equal texts count once, as toxic if any of their labels says so.
+    """
+    labelled = labelled_sample(docs, labels, "toxic", sample_rows)
+    sample = written(labelled.groupBy("text").agg(F.max("label").alias("label")), "labelled")
 
-        return run
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = Counter()
+            for text in rows["text"]:
+                found.update(terms_of(text or ""))
+            yield pd.DataFrame({"term": list(found), "n": list(found.values())})
 
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    in_toxic = sample.where("label = 1").mapInPandas(count(None), "term string, n long").groupBy("term").sum("n")
-    positive = dict(map(tuple, in_toxic.where("`sum(n)` > 2").orderBy("sum(n)", "term", ascending=False).limit(CANDIDATE_TERMS).collect()))
-    in_other = sample.where("label = 0").mapInPandas(count(frozenset(positive)), "term string, n long").groupBy("term").sum("n")
-    negative = dict(map(tuple, in_other.collect()))
-    odds = {t: float(np.log((n + 0.5) / (toxic + 1)) - np.log((negative.get(t, 0) + 0.5) / (other + 1))) for t, n in positive.items()}
-    strong = frozenset(t for t, score in odds.items() if score > 3)
+    held = [sample.where(f"label = {k}").select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias(f"n{k}")) for k in (0, 1)]
+    score = F.log((F.col("n1") + 0.5) / (toxic + 1)) - F.log((F.coalesce("n0", F.lit(0)) + 0.5) / (other + 1))
+    odds = dict(map(tuple, held[1].where("n1 > 2").join(held[0], "term", "left").select("term", score.alias("score")).where("score > 3").collect()))
+    strong = frozenset(odds)
 
     def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
