@@ -7,8 +7,12 @@ counting any request twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pickwise.operators import serving as sv
 from pickwise.operators.fatigue import compact_state
@@ -19,11 +23,11 @@ from pickwise.streaming.batches import BatchResults, RunningTable
 REQUEST_SCHEMA = ("request_id bigint, user_id string, surface string, ts timestamp, "
                   "received_at timestamp")
 
+HOUR_US = 3600 * 1_000_000
 # A request counts in its hour when it arrives at most this long after the hour ends.
-LATE_AFTER = "2 hours"
-# Event-time watermark delay; above LATE_AFTER + 1 hour, so the watermark never
-# drops a request the lateness rule keeps while requests arrive in order.
-WATERMARK_DELAY = "3 hours"
+LATE_AFTER_US = 2 * HOUR_US
+# How far out of order requests may arrive.
+DISORDER = "10 minutes"
 
 
 def read_request_stream(spark: SparkSession, path: str,
@@ -39,18 +43,30 @@ def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Valid requests per UTC hour of ``ts`` and surface, late arrivals dropped.
 
     A request counts only when ``received_at`` is at most two hours after
-    its hour ends; a repeated request id counts once.  Windows are emitted
-    once (append mode) when the watermark on ``ts`` passes their end.
+    its hour ends; copies of a request count once.  The clock of the stream is the time of
+    arrival, so no request's ``ts``, however far in the future, makes others late.
+    The total of an hour and surface waits in state until nothing more can count in it, and is emitted once.
     """
-    valid = (sv.validate_requests(requests.withWatermark("ts", WATERMARK_DELAY))
-             .where(F.col("status") == "VALID"))
-    on_time = valid.where(
-        F.col("received_at") <= F.window("ts", "1 hour").end + F.expr(f"INTERVAL {LATE_AFTER}"))
-    unique = on_time.dropDuplicates(["request_id", "ts"])
-    return (unique.groupBy(F.window("ts", "1 hour").alias("w"), F.col("surface_norm"))
-            .agg(F.count(F.lit(1)).alias("requests"))
-            .select(F.col("w.start").alias("window_start"), F.col("surface_norm").alias("surface"),
-                    "requests"))
+    valid = sv.validate_requests(requests.withWatermark("received_at", DISORDER)).where("status = 'VALID'")
+    hour = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {HOUR_US})")
+    on_time = valid.withColumn("hour_us", hour).where(F.unix_micros("received_at") <= F.col("hour_us") + HOUR_US + LATE_AFTER_US)
+    counted = on_time.dropDuplicates(["request_id", "received_at"]).select("hour_us", F.col("surface_norm").alias("surface"), "received_at")
+    totals = counted.groupBy("hour_us", "surface").applyInPandasWithState(
+        _total_when_final, "hour_us long, surface string, requests long", "n long", "append", GroupStateTimeout.EventTimeTimeout)
+    return totals.select(F.timestamp_micros("hour_us").alias("window_start"), "surface", "requests")
+
+
+def _total_when_final(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count the requests of one hour and surface; emit the total when the clock has passed the last arrival that counts."""
+    total = (state.get[0] if state.exists else 0) + sum(map(len, arrived))
+    final_ms = (int(key[0]) + HOUR_US + LATE_AFTER_US) // 1000 + 1
+    if state.hasTimedOut or state.getCurrentWatermarkMs() >= final_ms:
+        if state.exists:
+            state.remove()
+        yield pd.DataFrame({"hour_us": [key[0]], "surface": [key[1]], "requests": [total]})
+    else:
+        state.update((total,))
+        state.setTimeoutTimestamp(final_ms)
 
 
 def start_to_table(stream: DataFrame, out: str, checkpoint: str, mode: str = "append",
