@@ -27,10 +27,18 @@ from pickwise.llm.text import text_or_empty, written
 SAMPLE_ROWS = 20_000
 
 #: Function words that change what an insult means, in the languages of the corpus.
-TARGETS = "you your you're he she they him her them du dich ihr sie tu toi vous usted ustedes eres".split()
+TARGETS = "you your you're he she they him her them du ihr sie tu toi usted ustedes eres".split()
+#: Persons named before the verb that is done to them, as in "te voy a matar".
+OBJECTS = "dich euch te vous os".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais nunca".split()
 REPORTS = "said says called wrote quoted claimed sagte nannte schrieb disait appelait dijo escribió".split()
-THREATS = "kill hurt stab strangle töten umbringen tuer frapper matar golpear".split()
+#: Verbs of violence; one is a threat only next to the person it is aimed at.
+VIOLENCE = """
+    kill kills killing killed hurt hurts hurting stab stabs stabbing strangle strangles strangling
+    töten töte tötet umbringen umbringe schlagen schlage erwürgen erwürge
+    tuer tue tuerai frapper frappe frapperai étrangler
+    matar mato mataré matarte golpear golpeo golpearé
+""".split()
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _ENDS = ".!?;\n"
@@ -51,6 +59,19 @@ def _within(trigger: str, mark: str, reach: int) -> Machine:
     return arcs
 
 
+def _threats(reach: int) -> Machine:
+    """Turns a verb of violence and a person up to ``reach`` words apart into a threat, whichever comes first."""
+    arcs: Machine = {}
+    for verb in range(reach + 1):
+        for person in range(reach + 1):
+            state, left = verb * (reach + 1) + person, max(0, verb - 1) * (reach + 1) + max(0, person - 1)
+            arcs[state, "violence"] = (0, "threat") if person else (reach * (reach + 1), "")
+            arcs[state, "target"] = (0, "threat") if verb else (left, "target")
+            arcs[state, "object"] = (0, "threat") if verb else (reach, "target")
+            arcs[state, ""] = (left, "")
+    return arcs
+
+
 def compose(first: Machine, second: Machine) -> Machine:
     """A machine that does what ``second`` does to the output of ``first``; symbols without an arc pass as other words."""
     states, waiting, out = {(0, 0): 0}, [(0, 0)], {}
@@ -68,7 +89,9 @@ def compose(first: Machine, second: Machine) -> Machine:
     return out
 
 
-GRAMMAR = compose(compose(_within("target", "aimed", 6), _within("negation", "denied", 3)), _within("report", "quoted", 12))
+GRAMMAR = _threats(3)
+for machine in (_within("target", "aimed", 6), _within("negation", "denied", 3), _within("report", "quoted", 12)):
+    GRAMMAR = compose(GRAMMAR, machine)
 MARKS = sorted({end for _, end in GRAMMAR.values() if end.endswith(("insult", "threat"))})
 #: How much a match counts before anything is learned.
 PRIOR = np.array([(0.3 if "denied" in m or "quoted" in m else 1.0) * (0.3 if m.endswith("threat") else 1.0) for m in MARKS])
@@ -95,13 +118,13 @@ def _finder(terms: tuple[tuple[str, float], ...]):
     import ahocorasick
 
     finder = ahocorasick.Automaton()
-    for word in THREATS:
+    for word in VIOLENCE:
         finder.add_word(word, (len(word), True))
     for term, _ in terms:
         stem = term.rstrip("*")
         finder.add_word(stem, (len(stem), stem == term))
     finder.make_automaton()
-    classes = {w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS} | {w: "report" for w in REPORTS} | {w: "threat" for w in THREATS}
+    classes = {w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS} | {w: "report" for w in REPORTS} | {w: "violence" for w in VIOLENCE} | {w: "object" for w in OBJECTS}
     return finder, dict(terms), classes
 
 

@@ -429,6 +429,15 @@ def test_grammar_marks_matches(clause, mark):
     assert sorted(out.split()) == sorted(mark.split())
 
 
+@pytest.mark.parametrize("clause, mark", [  # made-up clauses
+    ("I am killing you", "threat"), ("Ich töte dich", "threat"), ("te voy a matar", "aimed threat"), ("never hurt him", "denied threat"),
+    ("kill the process", None), ("you can kill the old server process", None),
+])
+def test_violence_is_a_threat_only_next_to_a_person(clause, mark):
+    found = toxicity.match_text(clause, ())
+    assert [m for m, n in zip(toxicity.MARKS, found) if n] == ([mark] if mark else [])
+
+
 def test_language_model_beats_single_words(spark, docs, empty, odd_rows):
     rng, rows = random.Random(8), []
     tongues = [[f"{sound}{k}" for k in range(300)] for sound in ("ka", "lo", "mi")]
