@@ -210,6 +210,29 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_BYTES, keep_first: bool
     return spans.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
+def _without_spans(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
+    """The bytes of a text outside of sorted spans, and how many bytes in how many runs went."""
+    data = (text or "").encode()
+    parts, at, gone, runs = [], 0, 0, 0
+    for span in spans or []:
+        start, end = max(span["start"], at), span["end"]
+        if span["start"] > at or not runs:
+            runs += 1
+            parts.append(data[at:start])
+        gone += max(0, end - start)
+        at = max(at, end)
+    return b"".join([*parts, data[at:]]), gone, runs
+
+
+def _with_spans(docs: DataFrame, size: int, keep_first: bool) -> tuple[DataFrame, list[str], str]:
+    """``docs`` as columns c0, c1, ... and the repeated spans of each row; those names, and their schema."""
+    row = fresh_name(docs, "spans_row")
+    spans = repeated_spans(docs, size, keep_first).withColumnRenamed("row_key", row)
+    joined = docs.join(spans, _row_key(docs) == F.col(row), "left").drop(row)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    return joined.toDF(*names, "spans"), names, ", ".join(f"{c} {f.dataType.simpleString()}" for c, f in zip(names, docs.schema.fields))
+
+
 def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, keep_first: bool = False) -> tuple[DataFrame, str]:
     """``docs`` and the name of one more column: kept (binary), n_bytes, n_removed, n_spans.
 
@@ -219,35 +242,20 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, keep_first: bool
     documents.  Null and empty texts keep nothing and lose nothing.  Repeated rows
     count as further occurrences, but share one verdict.
     """
-    row = fresh_name(docs, "spans_row")
-    spans = repeated_spans(docs, size, keep_first).withColumnRenamed("row_key", row)
-    joined = docs.join(spans, _row_key(docs) == F.col(row), "left").drop(row)
+    joined, names, schema = _with_spans(docs, size, keep_first)
     name = fresh_name(docs, "passages")
-    names = [f"c{i}" for i in range(len(docs.columns))]
     text_at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, names[text_at]):
-                kept, removed, count = [], [], []
-                for text, found in zip(piece.column(text_at), piece.column("spans")):
-                    data = (text.as_py() or "").encode()
-                    parts, at, gone, runs = [], 0, 0, 0
-                    for span in found.as_py() or []:
-                        start, end = max(span["start"], at), span["end"]
-                        if span["start"] > at or not runs:
-                            runs += 1
-                            parts.append(data[at:start])
-                        gone += max(0, end - start)
-                        at = max(at, end)
-                    kept.append(b"".join([*parts, data[at:]]))
-                    removed.append(gone), count.append(runs)
+                found = [_without_spans(text.as_py(), spans.as_py()) for text, spans in zip(piece.column(text_at), piece.column("spans"))]
+                kept, removed, count = zip(*found)
                 sizes = [len(k) + r for k, r in zip(kept, removed)]
                 struct = pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, count))], ["kept", "n_bytes", "n_removed", "n_spans"])
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], struct], [*names, "passages"])
 
-    schema = ", ".join(f"{c} {f.dataType.simpleString()}" for c, f in zip(names, docs.schema.fields))
-    cut_docs = joined.toDF(*names, "spans").mapInArrow(cut, f"{schema}, passages struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
+    cut_docs = joined.mapInArrow(cut, f"{schema}, passages struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     return cut_docs.toDF(*docs.columns, name), name
 
 
@@ -255,16 +263,20 @@ def without_repeats(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
     """``docs`` with only the first occurrence of each passage left in ``text``; null texts stay null.
 
     A character that a cut splits goes as a whole.  A column n_chars, if any, stays as it is.
+    Texts are cut in the same pass that finds what to keep, a small piece of a batch at a
+    time, so a worker never holds several copies of a whole batch.
     """
-    cut, name = remove_repeats(docs, size, keep_first=True)
+    joined, names, schema = _with_spans(docs, size, keep_first=True)
+    at = docs.columns.index("text")
 
-    def text_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [k.decode(errors="ignore") if changed else old for k, changed, old in zip(*(batch.column(c).to_pylist() for c in ("kept", "n_removed", "text")))]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:width])], names)
-
-    width, at = len(docs.columns), docs.columns.index("text")
-    names = [f"c{i}" for i in range(width)]
-    plain = cut.toDF(*names, "passages").select(*names, "passages.kept", "passages.n_removed", F.col(f"c{at}").alias("text"))
-    schema = ", ".join(f"{c} {f.dataType.simpleString()}" for c, f in zip(names, docs.schema.fields))
-    return plain.mapInArrow(text_of, schema).toDF(*docs.columns)
+            for piece in slices(batch, names[at]):
+                texts = []
+                for text, spans in zip(piece.column(at), piece.column("spans")):
+                    old = text.as_py()
+                    kept, removed, _ = _without_spans(old, spans.as_py()) if spans.is_valid else (b"", 0, 0)
+                    texts.append(kept.decode(errors="ignore") if removed else old)
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(piece.columns[:-1])], names)
+
+    return joined.mapInArrow(cut, schema).toDF(*docs.columns)

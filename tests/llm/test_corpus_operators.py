@@ -179,6 +179,12 @@ def test_removing_repeats_keeps_columns_and_nulls(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_texts_pass_one_worker_when_repeats_are_cut(docs):
+    """A second pass would hold the old and the cut texts of whole batches side by side."""
+    plan = repeated_passages.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Join", 1)[0].count("MapInArrow") == 1
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     rng = random.Random(11)
     rows = []
