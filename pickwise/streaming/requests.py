@@ -100,7 +100,7 @@ def serve_batches(requests: DataFrame, store: DataFrame, fatigue_state: DataFram
     def serve(batch: DataFrame, batch_id: int) -> None:
         state, responses = counters(batch.sparkSession, out), BatchResults(batch.sparkSession, f"{out}/responses")
         batch = batch.persist()  # read for answers and for errors
-        folder, served = responses.stage(serve_with_feedback(batch, store, state.before(batch_id), rules, order_by="received_at"))
+        folder, served = responses.stage(serve_with_feedback(batch, store, state.before(batch_id), rules, order_by="received_at", distinct=True))
         batch.unpersist()
         shown = served.where("error IS NULL").groupBy("user_id", "product").agg(
             F.max("shown_count_after").alias("shown_count"), F.max_by("ts", "shown_count_after").alias("shown_at"), F.lit(False).alias("converted"))
